@@ -1,0 +1,24 @@
+"""Join helpers with an explicit size guard on the broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension may have and still be shipped to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(small: DataFrame, bound_source: DataFrame | None = None,
+                         max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast only when its row count is proven below ``max_rows``.
+
+    ``bound_source`` is a table whose row count bounds that of ``small`` (for instance the
+    raw series that ``small`` aggregates); counting it is cheaper than running ``small``.
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the side is returned
+    unchanged and Spark plans an ordinary shuffled join.
+    """
+    probe = bound_source if bound_source is not None else small
+    if probe.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
