@@ -47,7 +47,7 @@ def enrich_month_rate(df: DataFrame, rates: DataFrame, date_col: str) -> DataFra
     """
     monthly = broadcast_if_bounded(monthly_rate_avg(rates), bound_source=rates)
     keyed = df.withColumn(MONTH, month_of(df, date_col))
-    return keyed.join(monthly, MONTH, "left")
+    return keyed.join(monthly, MONTH, "left").select(*[col_of(c) for c in keyed.columns], RATE)
 
 
 def enrich_month_rate_optional(df: DataFrame, rates: DataFrame | None,

@@ -47,4 +47,4 @@ def number_load_order(df: DataFrame, rank_col: str = "feed_rank",
     within = Window.partitionBy(*keys).orderBy("SourceLine")
     return (keyed.join(offsets, keys)
             .withColumn(out_col, F.col("__offset") + F.row_number().over(within))
-            .drop("__chunk", "__offset"))
+            .select(*[F.col(f"`{c}`") for c in df.columns], out_col))

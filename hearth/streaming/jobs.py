@@ -169,7 +169,7 @@ def enrich_month_rate_stream(spark: SparkSession, landing: str, schema: T.Struct
     monthly = F.broadcast(enrich.monthly_rate_avg(enrich.load_rate_series(rates)))
     keyed = stream.select(F.lit("sold").alias("feed"), "ListingKey", "SourceFile", "SourceLine",
                           enrich.month_of(stream, "CloseDate").alias(enrich.MONTH))
-    out = keyed.join(monthly, enrich.MONTH, "left")
+    out = keyed.join(monthly, enrich.MONTH, "left").select(*keyed.columns, enrich.RATE)
     _run(out.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
          checkpoint)
 
