@@ -53,8 +53,11 @@ def strict(parsed: Column, text: Column, name: str) -> Column:
 
 
 def month_label(ts: Column) -> Column:
-    """``yyyy-MM`` label of a date or timestamp; null stays null."""
-    return F.date_format(ts, "yyyy-MM")
+    """``yyyy-MM`` label of a date or timestamp; null stays null.
+
+    Built from the calendar fields, so it never depends on the session time zone.
+    """
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def floor_days_between(start: Column, end: Column) -> Column:
