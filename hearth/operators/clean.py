@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearth.functions import col_of, flag, parse_iso_date, parse_iso_datetime, strict
+from hearth.operators.quantiles import quantile_struct
 
 # Date columns of both feeds; the status-change column also carries a time of day.
 DATE_COLUMNS = ("ListingContractDate", "PurchaseContractDate", "CloseDate")
@@ -182,7 +183,10 @@ def fill_feature_defaults(df: DataFrame) -> DataFrame:
 
 def medians(df: DataFrame, columns: Sequence[str]) -> Column:
     """Scalar subquery: a struct holding the exact median of each column, by column name."""
-    return df.select(F.struct(*[F.median(col_of(c)).alias(c) for c in columns])).scalar()
+    q = F.col("__q")
+    found = quantile_struct(df, columns, (0.5,))
+    return df.sparkSession.range(1).select(found.alias("__q")).select(
+        F.struct(*[q[c][0].alias(c) for c in columns])).scalar()
 
 
 def fill_median(df: DataFrame, columns: Sequence[str] = MEDIAN_FILL) -> DataFrame:

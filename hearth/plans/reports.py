@@ -141,12 +141,13 @@ def monthly_market_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per month: sales volume, median prices, mean days on market, new listings and the rate."""
     sold = sold_jobs.sold_flagged(spark, root)
     listings = listing_jobs.listing_clean(spark, root)
-    sales = segments.segment_summary(sold, ["YrMo"], [
-        F.count(F.lit(1)).alias("sales"),
-        F.median("ClosePrice").alias("median_close_price"),
-        F.median("PricePerSqFt").alias("median_price_per_sqft"),
-        F.avg("DaysOnMarket").alias("mean_days_on_market")])
-    new = segments.segment_summary(listings, ["YrMo"], [F.count(F.lit(1)).alias("new_listings")])
+    sales = segments.segment_summary(
+        sold.withColumnsRenamed({"ClosePrice": "median_close_price",
+                                 "PricePerSqFt": "median_price_per_sqft"}),
+        ["YrMo"], [("sales", F.count(F.lit(1))), ("median_close_price", segments.MEDIAN),
+                   ("median_price_per_sqft", segments.MEDIAN),
+                   ("mean_days_on_market", F.avg("DaysOnMarket"))])
+    new = segments.segment_summary(listings, ["YrMo"], [("new_listings", F.count(F.lit(1)))])
     monthly = enrich.monthly_rate_avg(enrich.load_rate_series(read_rates(spark, root)))
     months = sales.join(new, "YrMo", "full_outer")
     rated = months.join(monthly.withColumnRenamed(enrich.MONTH, "YrMo"), "YrMo", "left")
