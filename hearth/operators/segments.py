@@ -2,9 +2,10 @@
 
 ``segment_summary`` drops rows with a null in any key (as a grouping that ignores missing
 keys does) and skips null measures. Counts and means come from one hash aggregate with a
-map-side partial step; exact medians come from ``hearth.operators.quantiles.exact_medians``,
-so no segment's values are ever gathered in one task, however large a share of the rows it
-holds. Results are joined per group on the (non-null) keys.
+map-side partial step. On large inputs exact medians come from
+``hearth.operators.quantiles.exact_medians``, so no segment's values are ever gathered in one
+task, however large a share of the rows it holds, and are joined per group on the (non-null)
+keys; on inputs known to be small they are Spark's ``median`` in the same aggregate.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions import col_of
-from hearth.operators.quantiles import exact_medians
+from hearth.operators.quantiles import exact_medians, fits_in_one_buffer
 
 # Relative rank error of the approximate medians: 1 / accuracy of percentile_approx.
 APPROX_ACCURACY = 10_000
@@ -41,6 +42,10 @@ def segment_summary(df: DataFrame, keys: Sequence[str], measures: Sequence[Measu
             cond = cond & col_of(k).isNotNull()
         grouped = df.where(cond)
     key_cols = [col_of(k) for k in keys]
+    if fits_in_one_buffer(grouped):
+        # Small input: every measure, medians included, in one aggregate.
+        return grouped.groupBy(*key_cols).agg(*[
+            (F.median(col_of(n)) if isinstance(m, str) else m).alias(n) for n, m in measures])
     plain = [(n, m) for n, m in measures if not isinstance(m, str)]
     median_names = [n for n, m in measures if isinstance(m, str)]
     if plain:

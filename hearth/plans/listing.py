@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
+from hearth.operators.quantiles import rows_at_most
 from hearth.sources.storage import materialize
 from hearth.sources.tables import read_feed, read_rates
 
@@ -55,11 +56,13 @@ def validate_listing(prepared: DataFrame, positive_price: bool) -> DataFrame:
 
 
 def listing_flagged_rows(listing: DataFrame, rates: DataFrame) -> DataFrame:
-    return outliers.iqr_flags(validate_listing(prepare_listing(listing, rates), False))
+    with rows_at_most(listing.count()):
+        return outliers.iqr_flags(validate_listing(prepare_listing(listing, rates), False))
 
 
 def listing_clean_rows(listing: DataFrame, rates: DataFrame) -> DataFrame:
-    return validate_listing(prepare_listing(listing, rates), True)
+    with rows_at_most(listing.count()):
+        return validate_listing(prepare_listing(listing, rates), True)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +70,9 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def listing_prepared(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_listing(*_inputs(spark, root))
+    listing, rates = _inputs(spark, root)
+    with rows_at_most(listing.count()):
+        return prepare_listing(listing, rates)
 
 
 def listing_flagged(spark: SparkSession, root: str) -> DataFrame:
@@ -80,9 +85,15 @@ def listing_clean(spark: SparkSession, root: str) -> DataFrame:
     return listing_clean_rows(*_inputs(spark, root))
 
 
+def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
+    listing, rates = _inputs(spark, root)
+    with rows_at_most(listing.count()):
+        return summarise(listing_flagged_rows(listing, rates))
+
+
 def listings_by_subtype(spark: SparkSession, root: str) -> DataFrame:
-    return segments.listings_by_subtype(listing_flagged(spark, root))
+    return _summary(spark, root, segments.listings_by_subtype)
 
 
 def listings_by_county(spark: SparkSession, root: str) -> DataFrame:
-    return segments.listings_by_county(listing_flagged(spark, root))
+    return _summary(spark, root, segments.listings_by_county)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import clean, dedup, enrich, features, segments, stack
+from hearth.operators.quantiles import rows_at_most
 from hearth.sources.storage import materialize
 from hearth.sources.tables import LOAD_ORDER, read_feed, read_rates
 
@@ -55,12 +56,18 @@ def market_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _ranked(spark, root).drop(RANK)
 
 
+def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
+    rows = (read_feed(spark, root, "listing").count() + read_feed(spark, root, "sold").count())
+    with rows_at_most(rows):
+        return summarise(market_metrics(spark, root))
+
+
 def market_by_subtype(spark: SparkSession, root: str) -> DataFrame:
-    return segments.market_by_subtype(market_metrics(spark, root))
+    return _summary(spark, root, segments.market_by_subtype)
 
 
 def market_by_county(spark: SparkSession, root: str) -> DataFrame:
-    return segments.market_by_county(market_metrics(spark, root))
+    return _summary(spark, root, segments.market_by_county)
 
 
 def market_metrics_preview(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
+from hearth.operators.quantiles import rows_at_most
 from hearth.sources.storage import materialize
 from hearth.sources.tables import read_feed, read_rates
 
@@ -64,12 +65,14 @@ def flag_sold(prepared: DataFrame, listing_vs: str = "close") -> DataFrame:
 
 def sold_flagged_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Every validated sale with its three IQR outlier flags."""
-    return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates), "close"))
+    with rows_at_most(sold.count()):
+        return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates), "close"))
 
 
 def sold_trimmed_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Validated sales (listing-after-contract rule) without close-price outliers."""
-    return outliers.iqr_trim(flag_sold(prepare_sold(sold, rates), "contract"), PRICE)
+    with rows_at_most(sold.count()):
+        return outliers.iqr_trim(flag_sold(prepare_sold(sold, rates), "contract"), PRICE)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +80,9 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sold_prepared(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_sold(*_inputs(spark, root))
+    sold, rates = _inputs(spark, root)
+    with rows_at_most(sold.count()):
+        return prepare_sold(sold, rates)
 
 
 def sold_flagged(spark: SparkSession, root: str) -> DataFrame:
@@ -90,30 +95,39 @@ def sold_trimmed(spark: SparkSession, root: str) -> DataFrame:
     return sold_trimmed_rows(*_inputs(spark, root))
 
 
+def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
+    sold, rates = _inputs(spark, root)
+    with rows_at_most(sold.count()):
+        return summarise(sold_flagged_rows(sold, rates))
+
+
 def sold_by_subtype(spark: SparkSession, root: str) -> DataFrame:
-    return segments.sold_by_subtype(sold_flagged(spark, root))
+    return _summary(spark, root, segments.sold_by_subtype)
 
 
 def approx_sold_by_subtype(spark: SparkSession, root: str) -> DataFrame:
     """As ``sold_by_subtype`` with approximate (rank error at most 1e-4 x n) medians."""
-    return segments.sold_by_subtype(sold_flagged(spark, root), approx=True)
+    return _summary(spark, root, lambda df: segments.sold_by_subtype(df, approx=True))
 
 
 def sold_by_area(spark: SparkSession, root: str) -> DataFrame:
-    return segments.sold_by_area(sold_flagged(spark, root))
+    return _summary(spark, root, segments.sold_by_area)
 
 
 def sold_by_office_pair(spark: SparkSession, root: str) -> DataFrame:
-    return segments.sold_by_office_pair(sold_flagged(spark, root))
+    return _summary(spark, root, segments.sold_by_office_pair)
 
 
 def sold_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return segments.sold_by_city(sold_flagged(spark, root))
+    return _summary(spark, root, segments.sold_by_city)
 
 
 def first_segments(spark: SparkSession, root: str) -> DataFrame:
     """The first five groups of each sold segment summary, in ascending key order."""
-    rows = sold_flagged(spark, root)
+    return _summary(spark, root, _first_segments)
+
+
+def _first_segments(rows: DataFrame) -> DataFrame:
     measures = ["ClosePrice", "PricePerSqFt", "DaysOnMarket", "ListingKey"]
     parts = []
     for name, keys, summary in (
