@@ -5,6 +5,7 @@ from hearth.functions.columns import (
     col_of,
     flag,
     floor_days_between,
+    month_key,
     month_label,
     null_if_token,
     parse_iso_date,
@@ -18,6 +19,7 @@ __all__ = [
     "col_of",
     "flag",
     "floor_days_between",
+    "month_key",
     "month_label",
     "null_if_token",
     "parse_iso_date",

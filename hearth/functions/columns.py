@@ -52,6 +52,11 @@ def strict(parsed: Column, text: Column, name: str) -> Column:
     ).otherwise(parsed)
 
 
+def month_key(ts: Column) -> Column:
+    """First day of the calendar month of a date or timestamp, as a date."""
+    return F.trunc(ts.cast("date"), "month")
+
+
 def month_label(ts: Column) -> Column:
     """``yyyy-MM`` label of a date or timestamp; null stays null.
 

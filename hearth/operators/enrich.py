@@ -21,6 +21,14 @@ def load_rate_series(raw: DataFrame) -> DataFrame:
                       col_of(second).cast("double").alias(RATE))
 
 
+def read_rate_csv(spark, path: str) -> DataFrame:
+    """The rate series from a two-column CSV file with a header (date, then rate)."""
+    raw = spark.read.option("header", "true").csv(path)
+    first, second = raw.columns[:2]
+    return raw.select(F.to_date(col_of(first)).alias("date"),
+                      col_of(second).try_cast("double").alias(RATE))
+
+
 def monthly_rate_avg(rates: DataFrame) -> DataFrame:
     """``year_month, rate_30yr_fixed``: unweighted mean of the non-null readings per month.
 

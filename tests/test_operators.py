@@ -246,3 +246,14 @@ def test_flag_counts_have_every_rule(spark):
     rows = quality.flag_counts(df, {"neg": F.col("DaysOnMarket") < 0, "null": F.col("DaysOnMarket").isNull()})
     got = {r.rule: (r.violations, r.rows) for r in rows.collect()}
     assert got == {"neg": (0, 2), "null": (1, 2)}
+
+
+def test_csv_extracts_are_typed(spark, tmp_path):
+    # Made-up extract with numbers, yes/no words and junk text.
+    (tmp_path / "CRMLSSold9.csv").write_bytes(
+        b"ListingKey,ClosePrice,PoolPrivateYN,City\n7,1200.5,True,A\n8.0,n/a,maybe,B\n")
+    records, bad = extracts.read_csv_extracts(spark, str(tmp_path))
+    got = {r.City: (r.ListingKey, r.ClosePrice, r.PoolPrivateYN) for r in records.collect()}
+    assert got == {"A": (7, 1200.5, True), "B": (None, None, None)}
+    assert bad.count() == 0
+    assert dict(records.dtypes)["ListingKey"] == "bigint"
