@@ -257,3 +257,20 @@ def test_csv_extracts_are_typed(spark, tmp_path):
     assert got == {"A": (7, 1200.5, True), "B": (None, None, None)}
     assert bad.count() == 0
     assert dict(records.dtypes)["ListingKey"] == "bigint"
+
+
+def test_rate_optional_warns_without_series(spark, data_dir, tmp_path):
+    import os
+    import warnings
+
+    from hearth.plans import feeds, market
+    for name in ("listing_feed", "sold_feed"):
+        spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        out = feeds.listing_month_rate_optional(spark, str(tmp_path))
+        combined = market.market_metrics(spark, str(tmp_path))
+    assert "rate_30yr_fixed" not in out.columns and out.count() > 0
+    assert "rate_30yr_fixed" not in combined.columns and combined.count() > 0
+    assert any("rate series unavailable" in str(w.message) for w in caught)
