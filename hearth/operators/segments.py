@@ -24,7 +24,7 @@ APPROX_ACCURACY = 10_000
 # Marker measure: the exact median of the column named like the output.
 MEDIAN = "median"
 
-Measure = tuple[str, "Column | str"]
+Measure = tuple[str, Column | str]
 
 
 def segment_summary(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],

@@ -42,12 +42,6 @@ def _run(writer, checkpoint: str) -> None:
 
 # ----------------------------------------------------------------------------- extracts
 
-LANDED_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()), T.StructField("feed", T.StringType()),
-    T.StructField("record_no", T.IntegerType()),
-    T.StructField("fields", T.MapType(T.StringType(), T.StringType()))])
-
-
 def _lines_of(files: DataFrame) -> DataFrame:
     """``file_path, line_no, line`` from whole-file texts."""
     body = F.regexp_replace("value", r"\r?\n$", "")

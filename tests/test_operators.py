@@ -274,3 +274,16 @@ def test_rate_optional_warns_without_series(spark, data_dir, tmp_path):
     assert "rate_30yr_fixed" not in out.columns and out.count() > 0
     assert "rate_30yr_fixed" not in combined.columns and combined.count() > 0
     assert any("rate series unavailable" in str(w.message) for w in caught)
+
+
+def test_rate_csv_and_month_key(spark, tmp_path):
+    from hearth.functions import month_key
+    from hearth.operators import enrich
+    # Made-up weekly readings, one of them missing.
+    (tmp_path / "rates.csv").write_text("observation_date,MORTGAGE30US\n2024-01-04,6.5\n"
+                                        "2024-01-11,6.7\n2024-02-01,\n")
+    rates = enrich.read_rate_csv(spark, str(tmp_path / "rates.csv"))
+    got = {r.year_month: r.rate_30yr_fixed for r in enrich.monthly_rate_avg(rates).collect()}
+    assert got == {"2024-01": pytest.approx(6.6), "2024-02": None}
+    keys = rates.select(month_key(F.col("date")).alias("m")).distinct().collect()
+    assert sorted(r.m for r in keys) == [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
