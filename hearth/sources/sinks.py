@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,14 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Overwrite ``path`` with ``df`` as UTF-8 CSV with a header row and no index."""
+    """Write ``df`` to the new folder ``path`` as UTF-8 CSV with a header row and no index.
+
+    The folder must not exist yet; nothing already stored is replaced.
+    """
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("error").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -50,30 +54,47 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def replace_table(df: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``df`` as version ``version`` of the table under ``root`` and commit it.
 
-    The rows go to ``root/data/v=<version>``; only once they are complete is a marker written
-    to ``root/commits/v=<version>``. Readers take the highest committed version, so a failed
-    write leaves the previous table in place, and rewriting the same version (a replayed
-    batch) is safe. Versions default to the current time in nanoseconds.
+    Each write goes to a fresh folder ``root/data/<version>-<id>``; only once it is complete
+    is a marker appended under ``root/commits/v=<version>`` naming it. Readers take the
+    highest committed version, so a failed write leaves the previous table in place, and a
+    replayed version (a batch run again after a failure) simply commits an identical copy.
+    Nothing already written is ever removed. Versions default to the time in nanoseconds.
     """
     version = time.time_ns() if version is None else version
-    df.write.mode("overwrite").parquet(os.path.join(root, "data", f"v={version}"))
-    marker = df.sparkSession.createDataFrame([(version,)], "committed long")
-    marker.write.mode("overwrite").parquet(os.path.join(root, "commits", f"v={version}"))
+    name = f"{version}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(os.path.join(root, "data", name))
+    marker = df.sparkSession.createDataFrame([(name,)], "folder string")
+    marker.write.mode("append").parquet(os.path.join(root, "commits", f"v={version}"))
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """The highest committed version of a table written by ``replace_table``."""
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(os.path.join(root, "commits")).agg(F.max("v")).first()
+        return spark.read.parquet(os.path.join(root, "commits"))
     except Exception:
         return None
-    return row[0] if row else None
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current version of a table written by ``replace_table``, or None if there is none."""
-    version = current_version(spark, root)
-    if version is None:
+def current_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest committed version of a table written by ``replace_table``."""
+    commits = _commits(spark, root)
+    if commits is None:
         return None
-    return spark.read.parquet(os.path.join(root, "data", f"v={version}"))
+    if before is not None:
+        commits = commits.where(F.col("v") < before)
+    row = commits.agg(F.max("v")).first()
+    return row[0] if row else None
+
+
+def version_table(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The rows of one committed version."""
+    folder = (_commits(spark, root).where(F.col("v") == version)
+              .agg(F.max("folder")).first()[0])
+    return spark.read.parquet(os.path.join(root, "data", folder))
+
+
+def current_table(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The current version of a table written by ``replace_table`` (or the last one committed
+    before version ``before``), or None if there is none."""
+    version = current_version(spark, root, before)
+    return None if version is None else version_table(spark, root, version)

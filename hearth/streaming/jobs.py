@@ -2,8 +2,9 @@
 
 Every job reads a landing folder with Spark's file stream source, whose checkpoint records
 which files were already taken, so a stopped job resumes where it left off and no file is
-processed twice. Sinks are idempotent per micro-batch: a batch replayed after a failure
-rewrites exactly what it wrote before.
+processed twice. Sinks never remove what they wrote: a batch replayed after a failure either
+commits an identical new version of a keyed table or appends rows that readers drop as
+duplicates.
 
 * ``ingest_landed_files``: CSV extract files -> parsed records (append), bad files ->
   quarantine with the reason, plus a manifest that refuses a file path seen before.
@@ -52,7 +53,7 @@ def _lines_of(files: DataFrame) -> DataFrame:
 def ingest_landed_files(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                         pattern: str = "CRMLS*.csv") -> None:
     """Parse every landed CSV extract once: records to ``out_dir/records``, bad files to
-    ``out_dir/quarantine`` and taken file paths to ``out_dir/manifest``."""
+    ``out_dir/quarantine`` and taken file paths to ``out_dir/manifest``, appending only."""
     root = os.path.abspath(landing).rstrip("/") + "/"
     stream = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
@@ -74,20 +75,25 @@ def ingest_landed_files(spark: SparkSession, landing: str, out_dir: str, checkpo
             pass
         parsed = extracts.parse_extract_lines(_lines_of(files))
         tag = f"batch_id={batch_id}"
-        parsed.records.write.mode("overwrite").parquet(os.path.join(records_dir, tag))
+        # Appends only: a replayed batch adds identical rows, which readers drop.
+        parsed.records.write.mode("append").parquet(os.path.join(records_dir, tag))
         (parsed.bad_files.withColumn("reason", F.when(
             F.col("first_bad_record").isNotNull(), F.lit("record longer than header"))
             .otherwise(F.lit("unclosed quote at end of file")))
-         .write.mode("overwrite").parquet(os.path.join(quarantine_dir, tag)))
-        (files.select("file_path").distinct().withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(os.path.join(manifest_dir, tag)))
+         .write.mode("append").parquet(os.path.join(quarantine_dir, tag)))
+        (files.select("file_path").distinct()
+         .write.mode("append").parquet(os.path.join(manifest_dir, tag)))
 
     _run(stream.writeStream.foreachBatch(batch), checkpoint)
 
 
 def landed_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The ingested records aligned into one string column per header name."""
-    records = spark.read.parquet(os.path.join(out_dir, "records")).drop("batch_id")
+    """The ingested records aligned into one string column per header name.
+
+    A record written twice (by a replayed batch) is kept once.
+    """
+    records = (spark.read.parquet(os.path.join(out_dir, "records"))
+               .drop("batch_id").dropDuplicates(["file_path", "record_no"]))
     names = {r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().collect()}
     known = [c for c in extracts.CANONICAL_COLUMNS if c in names]
     columns = known + sorted(names - set(known))
@@ -109,14 +115,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame,
 
 def _before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     """The table as committed by the batches before ``batch_id`` (a replay rereads it)."""
-    version = sinks.current_version(spark, table)
-    if version is not None and version >= batch_id:
-        committed = spark.read.parquet(os.path.join(table, "commits")).where(
-            F.col("v") < batch_id).agg(F.max("v")).first()[0]
-        version = committed
-    if version is None:
-        return None
-    return spark.read.parquet(os.path.join(table, "data", f"v={version}"))
+    return sinks.current_table(spark, table, before=batch_id)
 
 
 def maintain_latest(spark: SparkSession, landing: str, schema: T.StructType, table: str,
