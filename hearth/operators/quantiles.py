@@ -74,8 +74,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
     Groups are the distinct values of ``keys`` (all rows when ``keys`` is empty), nulls in a
     column are skipped, and a column without values in a group gives no row. The declared
-    row bound (``rows_at_most``), or else one count of ``df``, picks the method: Spark's exact ``percentile`` while the input is small enough
-    that no group's distinct values can crowd a task, the bracketed method beyond.
+    row bound (``rows_at_most``), or else one count of ``df``, picks the method: Spark's
+    exact ``percentile`` while the input is small enough that no group's distinct values can
+    crowd a task, the bracketed method beyond.
     """
     keys = list(keys)
     gk = [*keys, "column_name"]
