@@ -54,6 +54,16 @@ def rows_at_most(n: int) -> Iterator[None]:
         _ROW_BOUND.reset(token)
 
 
+@contextlib.contextmanager
+def rows_of(df: DataFrame) -> Iterator[None]:
+    """``rows_at_most(df.count())``, unless an enclosing job already declared a bound."""
+    if _ROW_BOUND.get() is not None:
+        yield
+        return
+    with rows_at_most(df.count()):
+        yield
+
+
 def fits_in_one_buffer(df: DataFrame) -> bool:
     """Whether ``df`` is known (or counted) to have at most ``SMALL_INPUT_ROWS`` rows."""
     bound = _ROW_BOUND.get()

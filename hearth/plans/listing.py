@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
-from hearth.operators.quantiles import rows_at_most
+from hearth.operators.quantiles import rows_of
 from hearth.sources.storage import materialize
 from hearth.sources.tables import read_feed, read_rates
 
@@ -56,12 +56,12 @@ def validate_listing(prepared: DataFrame, positive_price: bool) -> DataFrame:
 
 
 def listing_flagged_rows(listing: DataFrame, rates: DataFrame) -> DataFrame:
-    with rows_at_most(listing.count()):
+    with rows_of(listing):
         return outliers.iqr_flags(validate_listing(prepare_listing(listing, rates), False))
 
 
 def listing_clean_rows(listing: DataFrame, rates: DataFrame) -> DataFrame:
-    with rows_at_most(listing.count()):
+    with rows_of(listing):
         return validate_listing(prepare_listing(listing, rates), True)
 
 
@@ -71,7 +71,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def listing_prepared(spark: SparkSession, root: str) -> DataFrame:
     listing, rates = _inputs(spark, root)
-    with rows_at_most(listing.count()):
+    with rows_of(listing):
         return prepare_listing(listing, rates)
 
 
@@ -87,7 +87,7 @@ def listing_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
     listing, rates = _inputs(spark, root)
-    with rows_at_most(listing.count()):
+    with rows_of(listing):
         return summarise(listing_flagged_rows(listing, rates))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
-from hearth.operators.quantiles import rows_at_most
+from hearth.operators.quantiles import rows_of
 from hearth.sources.storage import materialize
 from hearth.sources.tables import read_feed, read_rates
 
@@ -65,13 +65,13 @@ def flag_sold(prepared: DataFrame, listing_vs: str = "close") -> DataFrame:
 
 def sold_flagged_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Every validated sale with its three IQR outlier flags."""
-    with rows_at_most(sold.count()):
+    with rows_of(sold):
         return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates), "close"))
 
 
 def sold_trimmed_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Validated sales (listing-after-contract rule) without close-price outliers."""
-    with rows_at_most(sold.count()):
+    with rows_of(sold):
         return outliers.iqr_trim(flag_sold(prepare_sold(sold, rates), "contract"), PRICE)
 
 
@@ -81,7 +81,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def sold_prepared(spark: SparkSession, root: str) -> DataFrame:
     sold, rates = _inputs(spark, root)
-    with rows_at_most(sold.count()):
+    with rows_of(sold):
         return prepare_sold(sold, rates)
 
 
@@ -97,7 +97,7 @@ def sold_trimmed(spark: SparkSession, root: str) -> DataFrame:
 
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
     sold, rates = _inputs(spark, root)
-    with rows_at_most(sold.count()):
+    with rows_of(sold):
         return summarise(sold_flagged_rows(sold, rates))
 
 
