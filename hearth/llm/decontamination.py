@@ -87,8 +87,8 @@ def find_near(postings: DataFrame, lookups: DataFrame, distance: int = WINDOW) -
 def find_contamination(documents: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """Measure how much of each document's words lie inside windows of the test items.
 
-    Returns doc_id, n_words, n_hit, n_items, items_sha256 and contaminated, one row for each row
-    of `documents`. Null texts have no words; rows that repeat give equal results.
+    Returns doc_id, n_words, n_hit, n_items, items_sha256, contaminated and text_key
+    (xxhash64 of doc_id and text), one row for each row of `documents`. Null texts have no words; rows that repeat give equal results.
     """
     key = F.xxhash64("doc_id", "text")
     texts = documents.select("doc_id", key.alias("text_key"), folded_words("text").alias("words"))
@@ -115,6 +115,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, width: int = WIND
         F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
+        "text_key",
     )
 
 
