@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions import col_of, flag, parse_iso_date, parse_iso_datetime, strict
@@ -90,24 +90,24 @@ def drop_sparse_columns(df: DataFrame, min_fraction: float = 0.1,
     return df.drop(*drop) if drop else df
 
 
-def observe_non_null(df: DataFrame, name: str = "non_null") -> tuple[DataFrame, Observation]:
-    """Attach non-null counts of every column (and the row count) as observed metrics.
+def audit_columns(df: DataFrame, min_fraction: float = 0.1,
+                  date_columns: Sequence[str] = DATE_COLUMNS,
+                  datetime_columns: Sequence[str] = DATETIME_COLUMNS) -> list[str]:
+    """Names of the sparse columns of ``df``, after checking that all of its date text parses.
 
-    The counts are gathered while a later action runs over ``df``, so the sparse-column
-    decision costs no pass of its own; read them with ``sparse_from_observation``.
+    One aggregate over the rows as they came, so a bad date fails the job even on a row that a
+    later step would drop, and a task that runs twice is counted once.
     """
-    obs = Observation(name)
-    exprs = [F.count(F.lit(1)).alias("__total"),
-             *[F.count(col_of(c)).alias(f"__c{i}") for i, c in enumerate(df.columns)]]
-    return df.observe(obs, *exprs), obs
-
-
-def sparse_from_observation(columns: Sequence[str], obs: Observation,
-                            min_fraction: float = 0.1) -> list[str]:
-    """Names among ``columns`` (the observed frame's columns) under ``min_fraction`` non-null."""
-    counts = obs.get
-    total = counts["__total"]
-    return [c for i, c in enumerate(columns) if counts[f"__c{i}"] < min_fraction * total]
+    bad = {c: F.count_if(col_of(c).isNotNull() & parse(col_of(c)).isNull())
+           for names, parse in ((date_columns, parse_iso_date), (datetime_columns, parse_iso_datetime))
+           for c in present(df, names)}
+    row = df.agg(F.count(F.lit(1)).alias("__total"),
+                 *[F.count(col_of(c)).alias(f"__c{i}") for i, c in enumerate(df.columns)],
+                 *[n.alias(f"__bad_{c}") for c, n in bad.items()]).first()
+    wrong = {c: row[f"__bad_{c}"] for c in bad if row[f"__bad_{c}"]}
+    if wrong:
+        raise ValueError(f"unparseable date text, rows by column: {wrong}")
+    return [c for i, c in enumerate(df.columns) if row[f"__c{i}"] < min_fraction * row["__total"]]
 
 
 def drop_repeated_columns(df: DataFrame, suffix: str = "_1") -> DataFrame:

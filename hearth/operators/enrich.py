@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions import col_of, month_label, parse_iso_date
-from hearth.operators.joins import broadcast_if_bounded
 
 RATE = "rate_30yr_fixed"
 MONTH = "year_month"
@@ -50,10 +49,9 @@ def month_of(df: DataFrame, date_col: str):
 def enrich_month_rate(df: DataFrame, rates: DataFrame, date_col: str) -> DataFrame:
     """Left join each row to its calendar month's average rate; keeps ``year_month``.
 
-    The monthly table has at most one row per reading, so its size is checked against the
-    raw series before it is broadcast; the row count of ``df`` never changes.
+    Months are unique in the rate table, so the row count of ``df`` never changes.
     """
-    monthly = broadcast_if_bounded(monthly_rate_avg(rates), bound_source=rates)
+    monthly = monthly_rate_avg(rates)
     keyed = df.withColumn(MONTH, month_of(df, date_col))
     return keyed.join(monthly, MONTH, "left").select(*[col_of(c) for c in keyed.columns], RATE)
 

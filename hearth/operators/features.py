@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions import col_of, floor_days_between, month_label, parse_iso_date, safe_divide
+from hearth.functions import col_of, floor_days_between, month_label, parse_iso_date, parse_iso_datetime, safe_divide
 
 
 def as_timestamp(df: DataFrame, name: str) -> Column:
@@ -80,11 +80,15 @@ def stage_intervals(df: DataFrame) -> DataFrame:
 
 def stage_days(df: DataFrame) -> DataFrame:
     """The same two durations in whole days, floored, for the date columns that exist."""
+    def moment(name: str) -> Column:
+        c = col_of(name)
+        return parse_iso_datetime(c) if dict(df.dtypes)[name] == "string" else c
+
     out = {}
     if {"PurchaseContractDate", "ListingContractDate"} <= set(df.columns):
         out["ListingToContractDays"] = floor_days_between(
-            as_timestamp(df, "ListingContractDate"), as_timestamp(df, "PurchaseContractDate"))
+            moment("ListingContractDate"), moment("PurchaseContractDate"))
     if {"CloseDate", "PurchaseContractDate"} <= set(df.columns):
         out["ContractToCloseDays"] = floor_days_between(
-            as_timestamp(df, "PurchaseContractDate"), as_timestamp(df, "CloseDate"))
+            moment("PurchaseContractDate"), moment("CloseDate"))
     return df.withColumns(out) if out else df

@@ -38,8 +38,7 @@ def flag_sold_timeline(df: DataFrame, listing_vs: str = "close",
     """``listing_after_close_flag`` and ``purchase_after_close_flag``.
 
     ``listing_vs='close'`` compares the listing date with the close date; ``'contract'``
-    compares it with the purchase contract date, as the older batch script did under the
-    same flag name.
+    compares it with the purchase contract date, under the same flag name.
     """
     listed = as_date(df, "ListingContractDate")
     contract = as_date(df, "PurchaseContractDate")

@@ -21,9 +21,7 @@ linearly interpolated.
 
 from __future__ import annotations
 
-import contextlib
-import contextvars
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,42 +30,8 @@ from hearth.functions import col_of
 
 ACCURACY = 100_000
 
-# Inputs up to this many rows use Spark's exact percentile directly: no group can then hold
-# more distinct values than this in one buffer. Larger inputs use the bracketed method.
-SMALL_INPUT_ROWS = 5_000_000
-
-# An upper bound on the rows reaching quantile steps, declared by the job that knows it.
-_ROW_BOUND: contextvars.ContextVar[int | None] = contextvars.ContextVar("row_bound", default=None)
-
-
-@contextlib.contextmanager
-def rows_at_most(n: int) -> Iterator[None]:
-    """Declare that every input of the quantile steps built inside has at most ``n`` rows.
-
-    A job passes the row count of its raw tables, which bounds every table it derives from
-    them by filtering, deduplicating or stacking, so no step needs to count its own input.
-    """
-    token = _ROW_BOUND.set(n)
-    try:
-        yield
-    finally:
-        _ROW_BOUND.reset(token)
-
-
-@contextlib.contextmanager
-def rows_of(df: DataFrame) -> Iterator[None]:
-    """``rows_at_most(df.count())``, unless an enclosing job already declared a bound."""
-    if _ROW_BOUND.get() is not None:
-        yield
-        return
-    with rows_at_most(df.count()):
-        yield
-
-
-def fits_in_one_buffer(df: DataFrame) -> bool:
-    """Whether ``df`` is known (or counted) to have at most ``SMALL_INPUT_ROWS`` rows."""
-    bound = _ROW_BOUND.get()
-    return (bound if bound is not None else df.count()) <= SMALL_INPUT_ROWS
+# Parts that every group's distinct values are spread over when they meet their targets.
+PARTS = 32
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -83,20 +47,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     """``[keys...], column_name, q, value``: exact quantiles of each column per group.
 
     Groups are the distinct values of ``keys`` (all rows when ``keys`` is empty), nulls in a
-    column are skipped, and a column without values in a group gives no row. The declared
-    row bound (``rows_at_most``), or else one count of ``df``, picks the method: Spark's
-    exact ``percentile`` while the input is small enough that no group's distinct values can
-    crowd a task, the bracketed method beyond.
+    column are skipped, and a column without values in a group gives no row.
     """
     keys = list(keys)
     gk = [*keys, "column_name"]
     melted = (df.select(*[col_of(k) for k in keys], F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), col_of(c).cast("double").alias("__v"))
         for c in columns]))).where(F.col("__v").isNotNull()))
-    if fits_in_one_buffer(df):
-        return (melted.groupBy(*gk).agg(F.percentile("__v", list(qs)).alias("__p"))
-                .select(*gk, F.posexplode("__p").alias("__i", "value"))
-                .select(*gk, F.array(*[F.lit(q) for q in qs])[F.col("__i")].alias("q"), "value"))
     return bracketed_quantiles(melted, gk, qs, accuracy)
 
 
@@ -118,8 +75,12 @@ def bracketed_quantiles(melted: DataFrame, gk: Sequence[str], qs: Sequence[float
                  F.when(small, F.lit(float("-inf"))).otherwise(F.col("__b")[2 * i]).alias("__lo"),
                  F.when(small, F.lit(float("inf"))).otherwise(F.col("__b")[2 * i + 1]).alias("__hi"))
         for i, q in enumerate(qs)])).alias("__i", "__t")).select(*gk, "__n", "__t.*")
-    counts = melted.groupBy(*gk, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    paired = _join(counts, targets, gk)
+    counts = (melted.groupBy(*gk, "__v").agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__part", F.pmod(F.xxhash64("__v"), F.lit(PARTS)).cast("int")))
+    # Each part of a group's values meets its own copy of the targets, so a hot group is
+    # spread over many tasks.
+    copies = targets.withColumn("__part", F.explode(F.array(*map(F.lit, range(PARTS)))))
+    paired = _join(counts, copies, [*gk, "__part"])
     below = paired.groupBy(*gk, "q").agg(
         F.sum(F.when(F.col("__v") < F.col("__lo"), F.col("__c")).otherwise(0)).alias("__below"))
     inside = _join(paired.where(F.col("__v").between(F.col("__lo"), F.col("__hi"))),
@@ -145,9 +106,6 @@ def bracketed_quantiles(melted: DataFrame, gk: Sequence[str], qs: Sequence[float
 def exact_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                   accuracy: int = ACCURACY) -> DataFrame:
     """One row per group with the exact median of each column, named after the column."""
-    if fits_in_one_buffer(df):
-        return df.groupBy(*[col_of(k) for k in keys]).agg(
-            *[F.median(col_of(c)).alias(c) for c in columns])
     found = exact_quantiles(df, keys, columns, (0.5,), accuracy)
     return found.groupBy(*[col_of(k) for k in keys]).pivot("column_name", list(columns)).agg(
         F.first("value"))
@@ -159,9 +117,6 @@ def quantile_struct(df: DataFrame, columns: Sequence[str], qs: Sequence[float],
 
     A column without values gives null.
     """
-    if fits_in_one_buffer(df):
-        return df.select(F.struct(*[
-            F.percentile(col_of(c).cast("double"), list(qs)).alias(c) for c in columns])).scalar()
     found = exact_quantiles(df, [], columns, qs, accuracy)
     per_column = found.groupBy("column_name").agg(
         F.array_sort(F.collect_list(F.struct("q", "value")))["value"].alias("values"))

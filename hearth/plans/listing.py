@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
-from hearth.operators.quantiles import rows_of
 from hearth.sources.storage import materialize
 from hearth.sources.tables import read_feed, read_rates
 
@@ -23,19 +22,15 @@ DATE = "ListingContractDate"
 def prepare_listing(listing: DataFrame, rates: DataFrame) -> DataFrame:
     """Residential listing rows, pruned, rate-enriched, parsed, deduplicated and gap-filled."""
     df = clean.filter_property_type(listing)
-    # Non-null counts of the residential rows ride along with the materializing write below.
-    residential_columns = df.columns
-    df, counts = clean.observe_non_null(df)
+    sparse = clean.audit_columns(df)
     df = enrich.enrich_month_rate(df, enrich.load_rate_series(rates), DATE)
     df = clean.parse_dates_strict(df)
     df = dedup.dedup_keep_last(df)
     df = clean.drop_repeated_columns(df)
     df = clean.drop_missing_required(df, clean.REQUIRED["listing"])
     df = clean.fill_feature_defaults(df)
-    # Written once: the medians, fences and rows below all read this table. Dropping the
-    # sparse columns after the write changes no row: no step before it reads them.
-    df = materialize(df, "prepared")
-    df = df.drop(*clean.sparse_from_observation(residential_columns, counts))
+    # Written once: the medians, fences and rows below all read this table.
+    df = materialize(df.drop(*sparse), "prepared")
     df = clean.fill_median(df)
     return df
 
@@ -56,13 +51,11 @@ def validate_listing(prepared: DataFrame, positive_price: bool) -> DataFrame:
 
 
 def listing_flagged_rows(listing: DataFrame, rates: DataFrame) -> DataFrame:
-    with rows_of(listing):
-        return outliers.iqr_flags(validate_listing(prepare_listing(listing, rates), False))
+    return outliers.iqr_flags(validate_listing(prepare_listing(listing, rates), False))
 
 
 def listing_clean_rows(listing: DataFrame, rates: DataFrame) -> DataFrame:
-    with rows_of(listing):
-        return validate_listing(prepare_listing(listing, rates), True)
+    return validate_listing(prepare_listing(listing, rates), True)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -71,8 +64,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def listing_prepared(spark: SparkSession, root: str) -> DataFrame:
     listing, rates = _inputs(spark, root)
-    with rows_of(listing):
-        return prepare_listing(listing, rates)
+    return prepare_listing(listing, rates)
 
 
 def listing_flagged(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +79,7 @@ def listing_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
     listing, rates = _inputs(spark, root)
-    with rows_of(listing):
-        return summarise(listing_flagged_rows(listing, rates))
+    return summarise(listing_flagged_rows(listing, rates))
 
 
 def listings_by_subtype(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, enrich, outliers, profile, segments, stack
-from hearth.operators.quantiles import rows_at_most
 from hearth.plans import listing as listing_jobs
 from hearth.plans import sold as sold_jobs
 from hearth.sources.tables import FEEDS, read_feed, read_rates
@@ -22,20 +21,6 @@ IMPACT_MEASURES = {"ClosePrice": "close_price", "LivingArea": "living_area",
                    "DaysOnMarket": "days_on_market"}
 
 
-def _feed_rows(spark: SparkSession, root: str) -> int:
-    """Rows of both raw feeds: a bound on every table the reports derive from them."""
-    return sum(read_feed(spark, root, f).count() for f in FEEDS)
-
-
-def _bounded(job):
-    """Build ``job`` knowing that no table it derives holds more rows than the raw feeds."""
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        with rows_at_most(_feed_rows(spark, root)):
-            return job(spark, root)
-    run.__name__, run.__doc__ = job.__name__, job.__doc__
-    return run
-
-
 def _labelled(parts: dict[str, DataFrame]) -> DataFrame:
     return stack.union_by_name([df.select(F.lit(feed).alias("feed"), "*")
                                 for feed, df in parts.items()])
@@ -65,7 +50,6 @@ def high_missing_columns(spark: SparkSession, root: str) -> DataFrame:
     return profile.high_missing_columns(null_report(spark, root))
 
 
-@_bounded
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of each feed's key numeric columns."""
     return _labelled({f: profile.describe_numeric(_residential(spark, root, f), DESCRIBED[f])
@@ -88,19 +72,16 @@ def binned_density_curve(spark: SparkSession, root: str) -> DataFrame:
                       for f in FEEDS})
 
 
-@_bounded
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics of nine numeric columns of each residential feed."""
     return _labelled({f: profile.box_stats(_residential(spark, root, f)) for f in FEEDS})
 
 
-@_bounded
 def box_outliers(spark: SparkSession, root: str) -> DataFrame:
     """The values beyond each box plot's fences, per feed and column."""
     return _labelled({f: profile.box_outliers(_residential(spark, root, f)) for f in FEEDS})
 
 
-@_bounded
 def iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Interquartile fences of close price, living area and days on market per cleaned feed."""
     return _labelled({f: outliers.iqr_bounds(df, list(outliers.OUTLIER_FLAGS))
@@ -113,7 +94,6 @@ def approx_iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
                       for f, df in _flagged(spark, root).items()})
 
 
-@_bounded
 def iqr_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned row's three outlier flags, per feed."""
     cols = ["ListingKey", *outliers.OUTLIER_FLAGS, *outliers.OUTLIER_FLAGS.values()]
@@ -130,14 +110,12 @@ def iqr_trim_close_price(spark: SparkSession, root: str) -> DataFrame:
     return outliers.iqr_trim(read_feed(spark, root, "sold"), "ClosePrice")
 
 
-@_bounded
 def outlier_impact(spark: SparkSession, root: str) -> DataFrame:
     """Row counts and medians before and after removing flagged outliers, per feed."""
     return _labelled({f: outliers.outlier_impact(df, IMPACT_MEASURES)
                       for f, df in _flagged(spark, root).items()})
 
 
-@_bounded
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of each feed when loaded, after the residential filter, after the
     sparse-column drop and in the final cleaned table."""
@@ -159,7 +137,6 @@ def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     return stack.union_by_name(parts)
 
 
-@_bounded
 def monthly_market_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per month: sales volume, median prices, mean days on market, new listings and the rate."""
     sold = sold_jobs.sold_flagged(spark, root)

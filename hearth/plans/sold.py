@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
-from hearth.operators.quantiles import rows_of
 from hearth.sources.storage import materialize
 from hearth.sources.tables import read_feed, read_rates
 
@@ -24,18 +23,14 @@ DATE = "CloseDate"
 def prepare_sold(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Residential sold rows, pruned, rate-enriched, parsed, deduplicated and gap-filled."""
     df = clean.filter_property_type(sold)
-    # Non-null counts of the residential rows ride along with the materializing write below.
-    residential_columns = df.columns
-    df, counts = clean.observe_non_null(df)
+    sparse = clean.audit_columns(df)
     df = enrich.enrich_month_rate(df, enrich.load_rate_series(rates), DATE)
     df = clean.parse_dates_strict(df)
     df = dedup.dedup_keep_last(df)
     df = clean.drop_missing_required(df, clean.REQUIRED["sold"])
     df = clean.fill_feature_defaults(df)
-    # Written once: the medians, fences and rows below all read this table. Dropping the
-    # sparse columns after the write changes no row: no step before it reads them.
-    df = materialize(df, "prepared")
-    df = df.drop(*clean.sparse_from_observation(residential_columns, counts))
+    # Written once: the medians, fences and rows below all read this table.
+    df = materialize(df.drop(*sparse), "prepared")
     df = clean.fill_median(df)
     return df
 
@@ -65,14 +60,12 @@ def flag_sold(prepared: DataFrame, listing_vs: str = "close") -> DataFrame:
 
 def sold_flagged_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Every validated sale with its three IQR outlier flags."""
-    with rows_of(sold):
-        return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates), "close"))
+    return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates), "close"))
 
 
 def sold_trimmed_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
     """Validated sales (listing-after-contract rule) without close-price outliers."""
-    with rows_of(sold):
-        return outliers.iqr_trim(flag_sold(prepare_sold(sold, rates), "contract"), PRICE)
+    return outliers.iqr_trim(flag_sold(prepare_sold(sold, rates), "contract"), PRICE)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -81,8 +74,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def sold_prepared(spark: SparkSession, root: str) -> DataFrame:
     sold, rates = _inputs(spark, root)
-    with rows_of(sold):
-        return prepare_sold(sold, rates)
+    return prepare_sold(sold, rates)
 
 
 def sold_flagged(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +89,7 @@ def sold_trimmed(spark: SparkSession, root: str) -> DataFrame:
 
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
     sold, rates = _inputs(spark, root)
-    with rows_of(sold):
-        return summarise(sold_flagged_rows(sold, rates))
+    return summarise(sold_flagged_rows(sold, rates))
 
 
 def sold_by_subtype(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,11 +69,21 @@ def replace_table(df: DataFrame, root: str, version: int | None = None) -> int:
     return version
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist.
+
+    Any other failure is raised: an unreadable table must not pass for an empty one.
+    """
     try:
-        return spark.read.parquet(os.path.join(root, "commits"))
-    except Exception:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_if_present(spark, os.path.join(root, "commits"))
 
 
 def current_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:

@@ -67,12 +67,10 @@ def ingest_landed_files(spark: SparkSession, landing: str, out_dir: str, checkpo
     def batch(files: DataFrame, batch_id: int) -> None:
         session = files.sparkSession
         # A path taken by an earlier batch is refused, even if it lands again.
-        try:
-            seen = (session.read.parquet(manifest_dir)
-                    .where(F.col("batch_id") != batch_id).select("file_path"))
+        taken = sinks.read_if_present(session, manifest_dir)
+        if taken is not None:
+            seen = taken.where(F.col("batch_id") != batch_id).select("file_path")
             files = files.join(seen, "file_path", "left_anti")
-        except Exception:
-            pass
         parsed = extracts.parse_extract_lines(_lines_of(files))
         tag = f"batch_id={batch_id}"
         # Appends only: a replayed batch adds identical rows, which readers drop.
@@ -159,7 +157,7 @@ def enrich_month_rate_stream(spark: SparkSession, landing: str, schema: T.Struct
                              rates: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Append each landed sold row with its close month's mortgage rate."""
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
-    monthly = F.broadcast(enrich.monthly_rate_avg(enrich.load_rate_series(rates)))
+    monthly = enrich.monthly_rate_avg(enrich.load_rate_series(rates))
     keyed = stream.select(F.lit("sold").alias("feed"), "ListingKey", "SourceFile", "SourceLine",
                           enrich.month_of(stream, "CloseDate").alias(enrich.MONTH))
     out = keyed.join(monthly, enrich.MONTH, "left").select(*keyed.columns, enrich.RATE)

@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.operators import quantiles
 from hearth.operators.quantiles import exact_medians, exact_quantiles
 
 
@@ -24,12 +23,6 @@ def spark_percentiles(df, keys, columns, qs):
     return out
 
 
-@pytest.fixture(autouse=True)
-def always_bracket(monkeypatch):
-    """Use the bracketed method even on these small inputs."""
-    monkeypatch.setattr(quantiles, "SMALL_INPUT_ROWS", -1)
-
-
 def ours(df, keys, columns, qs, accuracy):
     return {(tuple(r[k] for k in keys), r.column_name, r.q): r.value
             for r in exact_quantiles(df, keys, columns, qs, accuracy).collect()}
@@ -68,20 +61,3 @@ def test_medians_are_wide(spark):
                                "g string, x double, y double")
     got = {r.g: (r.x, r.y) for r in exact_medians(df, ["g"], ["x", "y"]).collect()}
     assert got == {"a": (1.5, 10.0), "b": (None, 5.0)}
-
-
-@pytest.mark.parametrize("name", ["sold_by_subtype", "sold_by_city", "listings_by_county",
-                                  "market_by_subtype", "sold_flagged", "outlier_impact",
-                                  "box_stats", "describe_numeric"])
-def test_jobs_on_the_large_input_path(spark, data_dir, name):
-    from tests.conftest import rows_as_multiset
-    from tests.test_reference_sql import duck, job
-    from hearth.plans.oracles import reference_sql
-
-    root = os.path.join(data_dir, "sf0.01")
-    got = job(name)(spark, root)
-    cur = duck(root).execute(reference_sql()[name])
-    columns = [d[0] for d in cur.description]
-    expected = [dict(zip(columns, r)) for r in cur.fetchall()]
-    actual = [r.asDict() for r in got.collect()]
-    assert rows_as_multiset(actual, columns) == rows_as_multiset(expected, columns)
