@@ -33,6 +33,7 @@ SAMPLE_TEXTS, MOST_COMMON = 2000, 50_000
 MOST_BROADCAST_IDS = 1_000_000
 _TOP = np.uint64(1 << 63)
 _MEMBER = "node long, size int, unit int, counts binary"
+_MEMBERS = "struct(node, size, unit, counts, root)"
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -119,6 +120,24 @@ class CountTree:
         return self.order[at[can_link(shared, self.sizes[at], size, percent)]]
 
 
+def shared_cells(classes: DataFrame) -> DataFrame:
+    """(cell, node) of the cells that hold several texts, one for each distinct set of texts.
+
+    Only two hashes travel for each routed shingle. Near copies share most of their first shingles,
+    so most shared cells hold the same texts as another one and would only repeat its pairs.
+    """
+    routed = classes.select("node", F.explode("first").alias("shingle")).repartition("shingle")
+    shared = routed.groupBy("shingle").agg(F.array_sort(F.collect_list("node")).alias("nodes")).filter(F.size("nodes") > 1)
+    shared = shared.select(F.xxhash64("nodes").alias("cell"), "nodes").dropDuplicates(["cell", "nodes"])
+    return shared.select("cell", F.explode("nodes").alias("node"))
+
+
+def fill_cells(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """(cell, members): the points of each cell's texts, every text its own component."""
+    points = classes.select("node", "size", "unit", "counts", F.col("node").alias("root"))
+    return placed.join(points, "node").groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
+
+
 def candidates(cells: DataFrame, percent: int, pivot_only: bool) -> DataFrame:
     """Pairs (a, b) of texts in one cell that the tree can't refuse and that lie in different components."""
 
@@ -184,10 +203,8 @@ def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERC
     classes = rows.filter("size > 0").groupBy("node").agg(
         *(F.first(x).alias(x) for x in ("size", "unit", "counts", "first"))
     )
-    routed = classes.select("node", "size", "unit", "counts", F.explode("first").alias("cell"))
-    member = F.struct("node", "size", "unit", "counts", F.col("node").alias("root"))
-    cells = routed.groupBy("cell").agg(F.collect_list(member).alias("members")).filter(F.size("members") > 1)
-    cells = materialize(cells, "cells")
+    classes = materialize(classes, "classes")
+    cells = materialize(fill_cells(shared_cells(classes), classes), "cells")
     holders = rows.filter("size > 0").groupBy("node").agg(F.min("row").alias("row"))
     found = None
     for pivot_only in (True, False):
@@ -198,7 +215,7 @@ def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERC
         if pivot_only:
             flat = cells.select("cell", F.explode("members").alias("m")).select("cell", "m.node", "m.size", "m.unit", "m.counts")
             flat = flat.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            cells = flat.groupBy("cell").agg(F.collect_list(F.struct("node", "size", "unit", "counts", "root")).alias("members"))
+            cells = flat.groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
             cells = cells.filter(F.size(F.array_distinct("members.root")) > 1)
     named = rows.filter("size > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("node", "root").agg(F.min("doc_id").alias("_least"))
