@@ -37,15 +37,23 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] = ("ListingKey",),
     """Every row after the first for its key in ``order``; null keys form one group.
 
     Rows that tie on ``order`` must be identical copies. The first position of each key comes
-    from an aggregate with a map-side partial step; rows are joined back to it (null-safe, so
-    the null keys match each other) and those past it are returned, together with all but
-    one copy of each first row. No key's rows are ever gathered into a single window.
+    from an aggregate with a map-side partial step; rows are joined back to it and those past it
+    are returned, together with all but one copy of each first row. The null keys of a single key
+    column, often the largest group, are compared with one scalar where they lie.
     """
     pos = F.struct(*[F.col(c) for c in order])
     first = (df.groupBy(*keys).agg(F.min(pos).alias("__first"))
              .withColumnsRenamed({k: f"__key_{k}" for k in keys}))
     cond = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
-    joined = df.join(first, cond, "inner").drop(*[f"__key_{k}" for k in keys])
+    keyed = df
+    if len(keys) == 1:
+        keyed = df.where(F.col(keys[0]).isNotNull())
+        cond = [F.col(keys[0]) == F.col(f"__key_{keys[0]}")]
+    joined = keyed.join(first, cond, "inner").drop(*[f"__key_{k}" for k in keys])
+    if len(keys) == 1:
+        unkeyed = df.where(F.col(keys[0]).isNull())
+        joined = joined.unionByName(
+            unkeyed.withColumn("__first", unkeyed.agg(F.min(pos)).scalar()))
     later = joined.where(pos > F.col("__first")).drop("__first")
     cols = df.columns
     at_first = (joined.where(pos == F.col("__first"))

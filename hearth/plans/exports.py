@@ -18,7 +18,7 @@ from hearth.plans import listing as listing_jobs
 from hearth.plans import sold as sold_jobs
 from hearth.sources import sinks
 from hearth.sources.storage import new_path
-from hearth.sources.tables import FEEDS, read_feed, with_feed
+from hearth.sources.tables import FEEDS, read_feed, read_rates, with_feed
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,10 @@ def residential_extract(spark: SparkSession, root: str) -> DataFrame:
         raw = read_feed(spark, root, feed)
         rows = residential_extract_rows(spark, root, feed)
         sinks.write_csv_table(rows, os.path.join(out_dir, feed))
-        log.info("%s: %d columns loaded, %d written; rows before and after the filter in %s",
-                 feed, len(raw.columns), len(rows.columns), out_dir)
+        kept = F.count_if(F.col("PropertyType") == "Residential")
+        before, after = raw.agg(F.count(F.lit(1)), kept).first()
+        log.info("%s: %d rows and %d columns loaded, %d rows and %d columns written to %s",
+                 feed, before, len(raw.columns), after, len(rows.columns), out_dir)
         parts.append(rows)
     return stack.union_by_name(parts)
 
@@ -59,8 +61,9 @@ def residential_extract(spark: SparkSession, root: str) -> DataFrame:
 def export_bi_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the final cleaned sales and listings as header-first CSV tables for the BI tool."""
     out_dir = out_dir or new_path(spark, "bi")
-    tables = [("sold_flagged", sold_jobs.sold_flagged(spark, root)),
-              ("listing_clean", listing_jobs.listing_clean(spark, root))]
+    rates = read_rates(spark, root)
+    tables = [("sold_flagged", sold_jobs.sold_flagged_rows(read_feed(spark, root, "sold"), rates)),
+              ("listing_clean", listing_jobs.listing_clean_rows(read_feed(spark, root, "listing"), rates))]
     written = []
     for name, df in tables:
         path = sinks.write_csv_table(df, os.path.join(out_dir, name))

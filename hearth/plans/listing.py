@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
+from hearth.sources.sinks import publish
 from hearth.sources.storage import materialize
-from hearth.sources.tables import read_feed, read_rates
+from hearth.sources.tables import read_feed, read_rates, read_report_feed
 
 PRICE = "ListPrice"
 DATE = "ListingContractDate"
@@ -68,18 +69,26 @@ def listing_prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_flagged(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned residential listings with quality and outlier flags; all rows kept."""
-    return listing_flagged_rows(*_inputs(spark, root))
+    """Cleaned residential listings with quality and outlier flags; all rows kept.
+
+    The rows are also written as a CSV table.
+    """
+    return publish(listing_flagged_rows(*_inputs(spark, root)), "listing-flagged")
 
 
 def listing_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned residential listings with a positive price, ready for the BI tool."""
-    return listing_clean_rows(*_inputs(spark, root))
+    """Cleaned residential listings with a positive price, written as a CSV table for the BI tool."""
+    return publish(listing_clean_rows(*_inputs(spark, root)), "listing-clean")
+
+
+def report_listings(spark: SparkSession, root: str, positive_price: bool = False) -> DataFrame:
+    """Validated listings with only the columns that reports need."""
+    narrow = read_report_feed(spark, root, "listing")
+    return validate_listing(prepare_listing(narrow, read_rates(spark, root)), positive_price)
 
 
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
-    listing, rates = _inputs(spark, root)
-    return summarise(listing_flagged_rows(listing, rates))
+    return summarise(report_listings(spark, root))
 
 
 def listings_by_subtype(spark: SparkSession, root: str) -> DataFrame:

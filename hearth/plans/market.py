@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import clean, dedup, enrich, features, segments, stack
 from hearth.sources.storage import materialize
-from hearth.sources.tables import LOAD_ORDER, read_feed, read_rates
+from hearth.sources.tables import LOAD_ORDER, read_feed, read_rates, read_report_feed
 
 RANK = "feed_rank"
 PREVIEW_COLUMNS = ("ListingKey", "PropertySubType", "CountyOrParish", "ListPrice", "ClosePrice",
@@ -55,8 +55,14 @@ def market_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _ranked(spark, root).drop(RANK)
 
 
+def report_market(spark: SparkSession, root: str) -> DataFrame:
+    """The combined table with only the columns that reports need."""
+    return market_rows(read_report_feed(spark, root, "listing"),
+                       read_report_feed(spark, root, "sold"), _rates_or_none(spark, root)).drop(RANK)
+
+
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
-    return summarise(market_metrics(spark, root))
+    return summarise(report_market(spark, root))
 
 
 def market_by_subtype(spark: SparkSession, root: str) -> DataFrame:

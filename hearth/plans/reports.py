@@ -31,8 +31,8 @@ def _residential(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {"sold": sold_jobs.sold_flagged(spark, root),
-            "listing": listing_jobs.listing_flagged(spark, root)}
+    return {"sold": outliers.iqr_flags(sold_jobs.report_sales(spark, root)),
+            "listing": outliers.iqr_flags(listing_jobs.report_listings(spark, root))}
 
 
 def schema_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +119,9 @@ def outlier_impact(spark: SparkSession, root: str) -> DataFrame:
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of each feed when loaded, after the residential filter, after the
     sparse-column drop and in the final cleaned table."""
-    finals = _flagged(spark, root)
+    rates = read_rates(spark, root)
+    finals = {"sold": sold_jobs.sold_flagged_rows(read_feed(spark, root, "sold"), rates),
+              "listing": listing_jobs.listing_flagged_rows(read_feed(spark, root, "listing"), rates)}
     parts = []
     for feed in FEEDS:
         raw = read_feed(spark, root, feed)
@@ -139,8 +141,8 @@ def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_market_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per month: sales volume, median prices, mean days on market, new listings and the rate."""
-    sold = sold_jobs.sold_flagged(spark, root)
-    listings = listing_jobs.listing_clean(spark, root)
+    sold = sold_jobs.report_sales(spark, root)
+    listings = listing_jobs.report_listings(spark, root, positive_price=True)
     sales = segments.segment_summary(
         sold.withColumnsRenamed({"ClosePrice": "median_close_price",
                                  "PricePerSqFt": "median_price_per_sqft"}),

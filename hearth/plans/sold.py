@@ -9,24 +9,31 @@ the market measures; ``sold_flagged`` adds IQR outlier flags and keeps every row
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import clean, dedup, enrich, features, outliers, quality, segments
+from hearth.sources.sinks import publish
 from hearth.sources.storage import materialize
-from hearth.sources.tables import read_feed, read_rates
+from hearth.sources.tables import LOAD_ORDER, read_feed, read_rates, read_report_feed
 
 PRICE = "ClosePrice"
 DATE = "CloseDate"
 
 
-def prepare_sold(sold: DataFrame, rates: DataFrame) -> DataFrame:
-    """Residential sold rows, pruned, rate-enriched, parsed, deduplicated and gap-filled."""
+def prepare_sold(sold: DataFrame, rates: DataFrame,
+                 order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Residential sold rows, pruned, rate-enriched, parsed, deduplicated and gap-filled.
+
+    The last row per listing in ``order`` wins; columns that only serve that order are dropped.
+    """
     df = clean.filter_property_type(sold)
     sparse = clean.audit_columns(df)
     df = enrich.enrich_month_rate(df, enrich.load_rate_series(rates), DATE)
     df = clean.parse_dates_strict(df)
-    df = dedup.dedup_keep_last(df)
+    df = dedup.dedup_keep_last(df, order=order).drop(*set(order) - set(LOAD_ORDER))
     df = clean.drop_missing_required(df, clean.REQUIRED["sold"])
     df = clean.fill_feature_defaults(df)
     # Written once: the medians, fences and rows below all read this table.
@@ -58,9 +65,10 @@ def flag_sold(prepared: DataFrame, listing_vs: str = "close") -> DataFrame:
     })
 
 
-def sold_flagged_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
+def sold_flagged_rows(sold: DataFrame, rates: DataFrame,
+                      order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Every validated sale with its three IQR outlier flags."""
-    return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates), "close"))
+    return outliers.iqr_flags(flag_sold(prepare_sold(sold, rates, order), "close"))
 
 
 def sold_trimmed_rows(sold: DataFrame, rates: DataFrame) -> DataFrame:
@@ -78,18 +86,29 @@ def sold_prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_flagged(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned residential sales with quality, derived and outlier columns; all rows kept."""
-    return sold_flagged_rows(*_inputs(spark, root))
+    """Cleaned residential sales with quality, derived and outlier columns; all rows kept.
+
+    The rows are also written as a CSV table.
+    """
+    return publish(sold_flagged_rows(*_inputs(spark, root)), "sold-flagged")
 
 
 def sold_trimmed(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned residential sales with close-price outliers removed once."""
-    return sold_trimmed_rows(*_inputs(spark, root))
+    """Cleaned residential sales with close-price outliers removed once.
+
+    The rows are also written as a CSV table.
+    """
+    return publish(sold_trimmed_rows(*_inputs(spark, root)), "sold-trimmed")
+
+
+def report_sales(spark: SparkSession, root: str, listing_vs: str = "close") -> DataFrame:
+    """Validated sales with only the columns that reports need."""
+    narrow = read_report_feed(spark, root, "sold")
+    return flag_sold(prepare_sold(narrow, read_rates(spark, root)), listing_vs)
 
 
 def _summary(spark: SparkSession, root: str, summarise) -> DataFrame:
-    sold, rates = _inputs(spark, root)
-    return summarise(sold_flagged_rows(sold, rates))
+    return summarise(report_sales(spark, root))
 
 
 def sold_by_subtype(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ the rows into one task to produce exactly one file; use it only for tables known
 
 from __future__ import annotations
 
+import logging
 import os
 import time
 import uuid
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.sources.storage import materialize, new_path
+
+log = logging.getLogger(__name__)
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -46,6 +51,17 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's final rows as a CSV table in a fresh shared folder and return them.
+
+    The rows are computed once: the CSV table and the caller read the same stored copy.
+    """
+    rows = materialize(df, name)
+    path = write_csv_table(rows, new_path(df.sparkSession, f"{name}-csv"))
+    log.info("%s written to %s", name, path)
+    return rows
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by ``write_csv_table`` back with its schema."""
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")

@@ -8,6 +8,7 @@ the scan and shuffle that produced it, and a lost executor only costs re-reading
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -17,16 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+@functools.cache
+def _scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="hearth-work-")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local session, as in tests), a fresh scratch folder is
-    created and recorded in the session so that later calls agree.
+    A local session that names none gets one scratch folder per process. On a cluster the setting
+    is required, as executors can't see each other's own folders.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="hearth-work-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
+        path = _scratch_dir()
     return path
 
 

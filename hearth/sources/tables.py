@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 LISTING_FEED = "listing_feed"
 SOLD_FEED = "sold_feed"
 EXTRACT_LINES = "extract_lines"
+LATE_SOLD_LINES = "late_sold_lines"
 EXTRACT_FILES = "extract_files"
 MORTGAGE_RATES = "mortgage_rates"
 
@@ -23,6 +24,16 @@ FEEDS = {"listing": LISTING_FEED, "sold": SOLD_FEED}
 # Load order of a feed table: rows were delivered file by file, line by line.
 LOAD_ORDER = ("SourceFile", "SourceLine")
 
+# What the segment reports need of a feed: keys, measures, the fields the cleaning rules test and
+# the load order. Reports select these before the first shuffle, leaving long texts in the scan.
+REPORT_COLUMNS = (
+    "ListingKey", "MlsStatus", "PropertyType", "PropertySubType", "ListPrice", "OriginalListPrice",
+    "ClosePrice", "LivingArea", "DaysOnMarket", "BedroomsTotal", "BathroomsTotalInteger", "City",
+    "CountyOrParish", "MLSAreaMajor", "StateOrProvince", "PostalCode", "Latitude", "Longitude",
+    "ListOfficeName", "BuyerOfficeName", "ListingContractDate", "PurchaseContractDate", "CloseDate",
+    "ContractStatusChangeDate", *LOAD_ORDER,
+)
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -38,6 +49,11 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return read_table(spark, root, FEEDS[feed])
 
 
+def read_report_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The columns of a feed that segment reports need."""
+    return read_feed(spark, root, feed).select(*REPORT_COLUMNS)
+
+
 def read_rates(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MORTGAGE_RATES)
 
@@ -46,6 +62,11 @@ def read_extract_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EXTRACT_LINES)
 
 
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all landed files, the late closed-sales files included."""
+    return read_extract_lines(spark, root).unionByName(read_table(spark, root, LATE_SOLD_LINES))
+
+
 def read_extract_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EXTRACT_FILES)
 
