@@ -4,7 +4,8 @@ The words of each source are laid end to end and cut into blocks. Every source g
 of the output as its target asks for; each slot picks its output shard at random, so a shard's
 source counts are a multinomial draw, and finds its block through a pseudorandom permutation of
 the source's block numbers. A second or third pass over a source uses other permutations, so no
-block is taken a time more than another before all were. No step holds a source in one task.
+block is taken a time more than another before all were. The drawn slots then fetch the text of their
+blocks, which makes the shards of the mix. No step holds a source in one task.
 """
 
 from __future__ import annotations
@@ -48,7 +49,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
 
 
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
-    """Output slots as (source, shard, block), from (source, source_size, target)."""
+    """Output slots as (shard, slot, source, block), from (source, source_size, target).
+
+    Slots are numbered from 0 in each shard, in random order of their sources.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
     slots = F.least(F.round(F.col("target") / F.col("source_size") * blocks), MOST_PASSES * blocks)
     counted = targets.filter("source_size > 0").select(
@@ -61,11 +65,14 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     drawn = runs.withColumn("_slot", F.explode(F.sequence("_run", end)))
     shards = F.ceil(F.col("_all") / SHARD_SLOTS)
     place, turn = F.col("_slot") % F.col("_blocks"), F.floor(F.col("_slot") / F.col("_blocks"))
-    return drawn.select(
+    drawn = drawn.select(
         "source",
+        "_slot",
         F.pmod(F.xxhash64(F.lit(seed), "source", "_slot"), shards).alias("shard"),
         _permuted(place, F.col("_blocks"), F.xxhash64(F.lit(seed + 1), "source", turn)).alias("block"),
     )
+    order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed + 2), "source", "_slot"), "source", "_slot")
+    return drawn.select("shard", (F.row_number().over(order) - 1).alias("slot"), "source", "block")
 
 
 def _permuted(place: Column, size: Column, key: Column) -> Column:
@@ -73,48 +80,82 @@ def _permuted(place: Column, size: Column, key: Column) -> Column:
     return F.pmod(place * prime + F.pmod(key, size), size)
 
 
+def _source_key() -> Column:
+    """The source as text that is never null, so that equal keys meet in plain joins and groups."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    sized = documents.select("doc_id", "source", "text", F.size(words_of("text")).cast("long").alias("size"))
+    return sized.select("*", _source_key().alias("_key"), F.pmod(F.xxhash64("doc_id", "size"), F.lit(_PARTS)).alias("_part"))
+
+
+def _part_sizes(sized: DataFrame) -> DataFrame:
+    return sized.groupBy("_key", "source", "_part").agg(F.sum("size").alias("_words"))
+
+
+def _targets(parts: DataFrame) -> DataFrame:
+    return source_targets(parts.groupBy("source").agg(F.sum("_words").alias("source_size")))
+
+
+def _packed_blocks(sized: DataFrame, parts: DataFrame, block_words: int) -> DataFrame:
+    """The text of every block, as (_key, block, pieces); a piece is what one document gives to it."""
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select("_key", "_part", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy("_key", "_part").orderBy("doc_id", "size", "text").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.filter("size > 0").withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    placed = placed.join(F.broadcast(bases), ["_key", "_part"]).withColumn("start", F.col("_base") + F.col("_inside"))
+    start, end = F.col("start"), F.col("start") + F.col("size")
+
+    def piece(words: Column, block: Column) -> Column:
+        first = F.greatest(block * block_words, start)
+        length = F.least((block + 1) * block_words, end) - first
+        text = F.array_join(F.slice(words, (first - start + 1).cast("int"), length.cast("int")), " ")
+        return F.struct(block.alias("block"), text.alias("text"))
+
+    numbers = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))
+    # The outer array has one element, the words, so a text is split once and not for each block.
+    pieces = F.transform(F.array(words_of("text")), lambda words: F.transform(numbers, lambda block: piece(words, block)))
+    cut = placed.select("_key", "doc_id", "size", "start", F.explode(F.flatten(pieces)).alias("_piece"))
+    cut = cut.select("_key", F.col("_piece.block").alias("block"), F.struct("start", "doc_id", "size", "_piece.text").alias("_piece"))
+    return cut.groupBy("_key", "block").agg(F.sort_array(F.collect_list("_piece")).alias("pieces"))
+
+
+def _draws(sized: DataFrame, parts: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Every packed block with each slot that draws it; a block that none draws has a null slot."""
+    slots = draw_blocks(_targets(parts), block_words, seed).select("shard", "slot", "block", _source_key().alias("_key"))
+    drawn = _packed_blocks(sized, parts, block_words).join(slots, ["_key", "block"], "left")
+    return drawn.withColumn("source", F.when(F.col("_key") != "", F.expr("substring(_key, 2)")))
+
+
+def mix_texts(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
+    """The mixed corpus as (shard, slot, source, block, text), one row per slot of a shard.
+
+    Reading a shard by `slot` gives its training text. Words are parted by single spaces; only the
+    last block of a source can be shorter than `block_words`. Reruns agree, as every draw is a hash.
+    """
+    sized = _sized(documents)
+    drawn = _draws(sized, _part_sizes(sized), block_words, seed).filter("slot IS NOT NULL")
+    text = F.array_join(F.transform("pieces", lambda piece: piece["text"]), " ")
+    return drawn.select("shard", "slot", "source", "block", text.alias("text"))
+
+
 def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted.
+    """How many words of each document stand in the mix of `mix_texts`, repeats counted.
 
     Returns doc_id, source, size, source_size, target and taken, one row per row of `documents`.
-    Documents without words have size and taken 0. Reruns agree, as every draw is a hash.
+    Documents without words have size and taken 0.
     """
-    sized = documents.select("doc_id", "source", F.size(words_of("text")).cast("long").alias("size"))
-    sized = sized.withColumn("_part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(_PARTS)))
-    parts = sized.groupBy("source", "_part").agg(F.sum("size").alias("_words"))
-    running = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("source")
-    parts = parts.select(
-        F.col("source").alias("_source"),
-        F.col("_part").alias("_its_part"),
-        F.coalesce(F.sum("_words").over(running), F.lit(0)).alias("_base"),
-        F.sum("_words").over(whole).alias("source_size"),
-    )
-    inside = Window.partitionBy("source", "_part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.withColumn("_start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_its_part"))
-    placed = placed.join(parts, same).withColumn("_start", F.col("_start") + F.col("_base"))
-    placed = placed.select("doc_id", "source", "size", "_start")
-
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    times = draw_blocks(targets, block_words, seed).groupBy("source", "block").agg(F.count("*").alias("_times"))
-    times = times.select(F.col("source").alias("_source"), F.col("block").alias("_its_block"), "_times")
-    first, last = F.floor(F.col("_start") / block_words), F.floor((F.col("_start") + F.col("size") - 1) / block_words)
-    pieces = placed.withColumn("_block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(first))))
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_its_block"))
-    shared = F.least(F.col("_start") + F.col("size"), (F.col("_block") + 1) * block_words) - F.greatest(
-        F.col("_start"), F.col("_block") * block_words
-    )
-    taken = pieces.join(times, same, "left").withColumn("_taken", shared * F.coalesce("_times", F.lit(0)))
-    # Rows that agree in all of these have no words, so they are numbered apart.
-    taken = taken.groupBy("doc_id", "source", "size", "_start").agg(
-        F.sum("_taken").cast("long").alias("taken"), F.count(F.when(F.col("size") == 0, 1)).alias("_empty")
-    )
-    taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("_empty", F.lit(1))))).drop("_copy", "_empty")
-    targets = targets.withColumnRenamed("source", "_source")
-    return taken.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", "taken"
-    )
+    sized = _sized(documents)
+    parts = _part_sizes(sized)
+    pieces = _draws(sized, parts, block_words, seed).select("source", "slot", F.explode("pieces").alias("_piece"))
+    words = F.when(F.col("slot").isNotNull(), F.size(words_of(F.col("_piece.text")))).otherwise(0)
+    pieces = pieces.select("_piece.doc_id", "source", "_piece.size", "_piece.start", words.alias("_taken"))
+    taken = pieces.groupBy("doc_id", "source", "size", "start").agg(F.sum("_taken").alias("taken")).drop("start")
+    empty = sized.filter("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"))
+    targets = _targets(parts).withColumnRenamed("source", "_source")
+    every = taken.unionByName(empty).join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source")))
+    return every.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from hearth.llm import html_text
 from hearth.llm.decontamination import find_contamination, folded_words
-from hearth.llm.mixing import mix_sources
+from hearth.llm.mixing import mix_sources, mix_texts
 from hearth.llm.near_duplicates import link_documents
 from hearth.llm.quality_rules import Rule, learn_rules, text_statistics
 from hearth.llm.quotations import link_quotations
@@ -104,10 +104,30 @@ def test_mix_meets_targets(spark):
     assert total.target.sum() == pytest.approx(found["size"].sum())
 
 
+def test_mix_holds_the_text_of_its_sources(spark):
+    texts = [(i, " ".join(f"{i}.{k}" for k in range(i % 7 * 9)), ("a", "b", None)[i % 3]) for i in range(90)]
+    documents = spark.createDataFrame([*texts, texts[5], (None, "no id", "a")], "doc_id long, text string, source string")
+    mixed = mix_texts(documents, block_words=16).collect()
+    source = {word: s for _, text, s in [*texts, (None, "no id", "a")] for word in text.split()}
+    assert all(source[word] == r.source for r in mixed for word in r.text.split())
+    assert sorted(r.slot for r in mixed if r.shard == 0) == list(range(sum(r.shard == 0 for r in mixed)))
+    blocks = {(r.source, r.block): r.text.split() for r in mixed}
+    short = [key for key, words in blocks.items() if len(words) != 16]
+    assert all(block == max(b for s, b in blocks if s == name) for name, block in short)
+    # A source that is taken once or more stands in the mix whole, its repeated row twice.
+    counts = mix_sources(documents, block_words=16).collect()
+    assert len(counts) == 92 and sum(r.taken for r in counts) == sum(len(r.text.split()) for r in mixed)
+    whole = {r.source for r in counts if r.target >= r.source_size}
+    for name in whole:
+        held = sorted(word for (s, _), words in blocks.items() if s == name for word in words)
+        assert held == sorted(word for r in documents.collect() if r.source == name for word in r.text.split())
+    assert whole
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
-    assert link_documents(none).count() == remove_repeats(none).count() == mix_sources(none).count() == 0
+    assert link_documents(none).count() == remove_repeats(none).count() == mix_sources(none).count() == mix_texts(none).count() == 0
     assert find_contamination(none, items).count() == 0
 
 
