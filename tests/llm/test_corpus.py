@@ -149,6 +149,19 @@ def test_hidden_insults_are_restored():
     assert model.score("an 1d10t here") > 0.5 > model.score("a kind one") and 0 <= model.score("") <= 1
 
 
+def test_insults_are_found_beside_other_words_and_in_long_fragments():
+    # Made-up examples of obfuscated spelling.
+    plain = ["you", "are", "a", "an", "kind", "some", "text", "there", "amount", "i", "motor"]
+    decoder = Decoder([*plain * 20, "idiot", "moron"])
+    hidden = {"a m o r o n": "a moron", "you-idiot": "you idiot", "1d107": "idiot", ",".join(["idiot"] * 7): " ".join(["idiot"] * 7)}
+    assert {x: decoder.restore(x) for x in hidden} == hidden
+    rows = [(*fragments(f"you are a {('kind one', 'moron', 'kind one', 'idiot')[i % 4]} text {i}"), i % 2) for i in range(200)]
+    model = ToxicityModel.fit(rows)
+    long = "m o r o n " * 12, "idi" + "o" * 100 + "t"
+    for text in ("you are a m o r o n", "you-idiot", "1d107", ",".join(["idiot"] * 9), *long):
+        assert model.score(text) > 0.5 > model.score("you are a kind one 107 2024-10-07"), text
+
+
 def test_page_text():
     labeller = html_text.train_labeller(pages=300)
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><ul><li>Home</li></ul></nav>
