@@ -28,7 +28,8 @@ _PAGES_AT_ONCE = 128
 _INLINE = frozenset("a abbr b bdi bdo big cite code em font i kbd mark q s small span strike strong sub sup time tt u wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|template|noscript|svg|title|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -46,7 +47,7 @@ def _signs(tag: str, attributes: str) -> tuple[str, ...]:
 def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Blocks of a page in order, as (signs on the path, text with single spaces).
 
-    Scripts, styles, comments and form fields are no text. Unclosed and stray tags are tolerated.
+    Scripts, styles, comments and form fields are no text. A self-closed svg is empty. Unclosed and stray tags are tolerated.
     """
     blocks: list[tuple[tuple[str, ...], str]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []

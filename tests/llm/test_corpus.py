@@ -169,6 +169,11 @@ def test_page_text():
     assert list(labeller.main_texts([page, ""])) == ["A & B\n\nFirst line goes on.\n\nSecond one.", ""]
 
 
+def test_text_after_a_self_closed_icon_is_kept():
+    page = """<p>Before</p><svg class="a>b" /><p>Between <svg/>words</p><svg viewBox="0 0 1 1"><path d="M0"/><text>no</text></svg><p>After</p>"""
+    assert [text for _, text in html_text.leaf_blocks(page)] == ["Before", "Between words", "After"]
+
+
 def test_quotes_find_their_source(spark):
     # An invented conversation.
     said = [(1, 0, "user", "Hello.\nHow are you?"), (1, 1, "assistant", "> how are  you?\nFine."), (1, 2, "user", "> Hello\n>> lost\nYes"), (2, 0, "user", None)]
