@@ -180,3 +180,19 @@ def test_quotes_find_their_source(spark):
     found = link_quotations(spark.createDataFrame(said, "conv_id int, turn int, role string, text string"))
     rows = {(r.conv_id, r.turn): (r.text, r.n_quoted, r.n_linked, r.reply_to) for r in found.collect()}
     assert rows == {(1, 0): ("Hello.\nHow are you?", 0, 0, None), (1, 1): ("Fine.", 1, 1, 0), (1, 2): ("Yes", 2, 1, 0), (2, 0): ("", 0, 0, None)}
+
+
+def test_wrapped_and_partial_quotes_find_their_source_in_reply_order(spark):
+    # An invented conversation.
+    said = [
+        (1, 0, "user", "Hello. How are you?\nTell me about\nthe weather. Thanks."),
+        (1, 1, "assistant", "Fine. It is sunny."),
+        (1, 2, "user", "A new topic"),
+        (1, 3, "assistant", "> How are\n> you?\nStill fine."),
+        (1, 4, "assistant", "> Tell me about the weather.\nRain.\n> a new topic\nYes."),
+        (1, 5, "user", "> It is\n> sunny.\nGood."),
+    ]
+    found = link_quotations(spark.createDataFrame(said, "conv_id int, turn int, role string, text string")).collect()
+    assert [(r.turn, r.n_quoted, r.n_linked, r.reply_to) for r in found] == [
+        (0, 0, 0, None), (3, 2, 2, 0), (1, 0, 0, 0), (5, 2, 2, 1), (2, 0, 0, 1), (4, 2, 2, 2)
+    ]
