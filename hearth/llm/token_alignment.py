@@ -2,8 +2,8 @@
 
 Both tokenizers cut a text into byte ranges, so a text is two sorted lists of token ends. The shorter
 list drives a galloping search through the longer one: its places there tell the ends that both lists
-hold, which cut the text into groups, and which tokens overlap. Texts are handled in runs of a few
-megabytes. Each distinct id pair of a run goes through the shuffle once with its number of links, so
+hold, which cut the text into groups, and which tokens overlap. Texts are handled in runs of half a
+megabyte. Each distinct id pair of a run goes through the shuffle once with its number of links, so
 a pair that stands in every text costs one row for each run, and its corpus-wide count comes back the
 same way.
 """
@@ -15,6 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from hearth.sources.storage import materialize
 
 from .hashing import text_slices
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 _LEAP = 32
 #: How byte-level vocabularies split a text before they merge bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -159,7 +160,7 @@ def align_run(sides: tuple[Side, Side], texts: list[str]) -> tuple[list[dict], n
         data = b" " + text.encode()
         if not text or any(b"".join(map(side.tokens.__getitem__, x[i])) != data for side, x in zip(sides, encoded, strict=True)):
             encoded[0][i] = encoded[1][i] = []
-    ids = [np.fromiter((t for x in found for t in x), np.int64) for found in encoded]
+    ids = [np.fromiter(chain.from_iterable(found), np.int64) for found in encoded]
     bounds = [np.cumsum([0, *map(len, found)]) for found in encoded]
     ends = [np.cumsum(side.sizes[found]) for side, found in zip(sides, ids, strict=True)]
     a_close, b_close, a, b = overlaps(*ends)
