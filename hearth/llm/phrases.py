@@ -1,16 +1,17 @@
 """Find phrases whose words stand together far more often than chance would put them there.
 
-A phrase is only as frequent as the pairs of neighbours in it, so pairs come first: their hashes are
-counted, and the frequent ones become a bit map of fixed size, which can pass a rare pair but never
-misses a frequent one. Only runs of such pairs are then counted as phrases, in a trie on word ids
-whose containers are hash tables that burst into a level of their own when they grow. A full trie
-spills its largest subtrees as sorted runs, and the runs of each prefix are added up in one partition.
+A phrase is only as frequent as the pairs of neighbours in it. So hashes are counted first: those of
+words and pairs, then those of longer phrases made of frequent pairs. The frequent ones become a bit
+map of fixed size, which can pass a rare phrase but never misses a frequent one. Phrases that pass are
+counted exactly, in a trie on word ids whose containers are hash tables that burst into a level of
+their own when they grow. A full trie spills its largest subtrees as sorted runs, and the runs of each
+prefix are added up in one partition.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ MOST_WORDS, LEAST_COUNT, TOP = 5, 100, 2000
 MAP_BITS = 28
 #: Entries at which a container bursts, and entries that a trie holds before it spills.
 BURST, TRIE_ENTRIES = 2000, 300_000
-_RUN_BYTES = 1 << 20
+_RUN_BYTES = 2 << 20
+#: Keys that a task holds before it writes a run, and text for each part that runs are cut into.
+_KEYS_HELD, _PART_BYTES = 2_000_000, 16 << 20
 #: Marks a node of a trie, and counts the phrase that ends there.
 _ENDS_HERE = None
 _NO_LANG = "und"
@@ -57,9 +60,29 @@ class WordRun:
         self.word = mix(RangeHash(data, FOLDED)(self.start, self.end) + salt)
         self.pair = mix(self.word[here] * np.uint64(31) + self.word[there])
 
-    def spell(self, first: int, words: int) -> tuple[bytes, ...]:
-        ends = self.end[first : first + words].tolist()
-        return tuple(self.data[a:b].tobytes().translate(_LOWER) for a, b in zip(self.start[first : first + words].tolist(), ends, strict=True))
+    def spell(self, word: int) -> str:
+        return self.data[self.start[word] : self.end[word]].tobytes().translate(_LOWER).decode()
+
+    def phrases(self, bits: np.ndarray | None, most_words: int, exact: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(words, starts, keys) of the phrases of each length whose pairs are in the bit map, if there is one.
+
+        With `exact`, the map must also hold the phrases themselves.
+        """
+        linked = self.joined if bits is None else self.joined & _holds(bits, self.pair)
+        keys, going = self.word, np.ones(len(self.word), bool)
+        if exact:
+            # A rare pair that passes by chance may hold a rare word.
+            linked &= _holds(bits, self.word[1:])
+        for words in range(1, most_words + 1):
+            if exact:
+                going &= _holds(bits, keys)
+            first = np.flatnonzero(going)
+            yield words, first, keys[first]
+            last = len(self.word) - words
+            if last <= 0:
+                return
+            keys = mix(keys[:last] * np.uint64(31) + self.word[words:])
+            going = going[:last] & linked[words - 1 :]
 
 
 def word_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, WordRun]]:
@@ -72,23 +95,74 @@ def word_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, WordRun]]:
                 yield lang, WordRun(data, offsets, lang)
 
 
-def frequent_map(texts: DataFrame, least: int) -> np.ndarray:
-    """Bit map, by hash, of all words and pairs of neighbours that stand at least `least` times."""
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted run from several: its distinct keys and their total counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))[: len(keys)]
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def count_keys(texts: DataFrame, bits: np.ndarray | None, lengths: range, least: int) -> DataFrame:
+    """`key` of every phrase of the given lengths that stands at least `least` times.
+
+    Keys travel as packed sorted runs, cut by key into parts that grow in number with the texts.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // _PART_BYTES
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def cut(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        part = keys % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        ends = np.append(np.flatnonzero(np.diff(part[order])) + 1, len(keys))
+        start = 0
+        for end in ends.tolist():
+            some = order[start:end]
+            row = [[int(part[some[0]])], [keys[some].tobytes()], [counts[some].astype(np.uint32).tobytes()]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(row, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["part", "keys", "n"])
+            start = end
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held = [], [], 0
         for batch in batches:
             for _, run in word_runs(batch):
-                found, n = np.unique(np.concatenate((run.word, run.pair[run.joined])), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    frequent = texts.mapInArrow(hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+                for words, _, found in run.phrases(shared.value, lengths[-1], False):
+                    if words in lengths and len(found):
+                        found, n = np.unique(found, return_counts=True)
+                        keys.append(found)
+                        counts.append(n)
+                        held += len(found)
+                if held > _KEYS_HELD:
+                    yield from cut(*_add_up(keys, counts))
+                    keys, counts, held = [], [], 0
+        if held:
+            yield from cut(*_add_up(keys, counts))
+
+    def merge(group: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]
+        found, n = _add_up(keys, [np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in group["n"]])
+        return pa.table({"key": found[n >= least].view(np.int64)})
+
+    return texts.mapInArrow(hashes, "part long, keys binary, n binary").groupBy("part").applyInArrow(merge, "key long")
+
+
+def map_keys(keys: DataFrame, bits: np.ndarray) -> None:
+    """Set the bit of every key."""
     # Spark's bit maps count from one.
     bit = F.col("key").bitwiseAND((1 << MAP_BITS) - 1) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     for part in parts.toLocalIterator():
         held = np.frombuffer(part.bits, np.uint8)
-        bits[(part.part - 1) * len(held) : part.part * len(held)] = held
+        bits[(part.part - 1) * len(held) : part.part * len(held)] |= held
+
+
+def frequent_map(texts: DataFrame, most_words: int, least: int) -> np.ndarray:
+    """Bit map, by hash, of all phrases of up to `most_words` words that stand at least `least` times."""
+    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    map_keys(count_keys(texts, None, range(1, 3), least), bits)
+    map_keys(count_keys(texts, bits, range(3, most_words + 1), least), bits)
     return bits
 
 
@@ -97,22 +171,6 @@ def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def frequent_phrases(run: WordRun, bits: np.ndarray, most_words: int) -> Iterator[tuple[tuple[bytes, ...], int]]:
-    """Distinct phrases of a run whose words and pairs may all be frequent, with their counts."""
-    keys, going = run.word, _holds(bits, run.word)
-    linked = run.joined & _holds(bits, run.pair)
-    for words in range(1, most_words + 1):
-        first = np.flatnonzero(going)
-        _, place, n = np.unique(keys[first], return_index=True, return_counts=True)
-        for at, count in zip(first[place].tolist(), n.tolist(), strict=True):
-            yield run.spell(at, words), count
-        last = len(run.word) - words
-        if last <= 0:
-            return
-        keys = mix(keys[:last] * np.uint64(31) + run.word[words:])
-        going = going[:last] & linked[words - 1 :]
-
-
 class PhraseTrie:
     """Counts of phrases by word ids: a trie whose leaves are hash tables from the rest of a phrase.
 
@@ -124,13 +182,23 @@ class PhraseTrie:
         self._clear()
 
     def _clear(self) -> None:
-        self.ids: dict[bytes, int] = {}
+        self.names: dict[int, str] = {}
         self.root: dict[int, dict] = {}
         self.sizes: dict[int, int] = {}
         self.entries = 0
 
-    def add(self, words: tuple[bytes, ...], n: int) -> None:
-        top, *rest = [self.ids.setdefault(x, len(self.ids)) for x in words]
+    def add_run(self, run: WordRun, bits: np.ndarray, most_words: int) -> None:
+        """Count the frequent phrases of a run."""
+        for words, first, keys in run.phrases(bits, most_words, True):
+            _, place, n = np.unique(keys, return_index=True, return_counts=True)
+            ids = run.word[first[place][:, None] + np.arange(words)].tolist()
+            if words == 1:
+                self.names.update((key, run.spell(at)) for (key,), at in zip(ids, first[place].tolist(), strict=True) if key not in self.names)
+            for phrase, count in zip(ids, n.tolist(), strict=True):
+                self.add(phrase, count)
+
+    def add(self, phrase: list[int], n: int) -> None:
+        top, *rest = phrase
         table, rest = self.root.setdefault(top, {}), tuple(rest)
         while rest and _ENDS_HERE in table:
             table, rest = table.setdefault(rest[0], {}), rest[1:]
@@ -164,14 +232,17 @@ class PhraseTrie:
             elif below:
                 yield before, below
 
-    def spill(self, keep: int = 0) -> Iterator[list[tuple[bytes, int]]]:
-        """Sorted runs of the largest subtrees, removed until at most `keep` entries are left."""
-        names = list(self.ids)
+    def is_full(self) -> bool:
+        return max(self.entries, len(self.names)) > self.most
+
+    def spill(self, keep: int = 0) -> Iterator[list[tuple[str, int]]]:
+        """Sorted runs of the largest subtrees, removed until at most `keep` entries and names are left."""
+        keep = keep if len(self.names) <= self.most else 0
         for top in sorted(self.sizes, key=self.sizes.get, reverse=True):
             if self.entries <= keep:
                 return
             found = self._phrases(self.root.pop(top), (top,))
-            yield sorted((b" ".join([names[i] for i in ids]), n) for ids, n in found)
+            yield sorted((" ".join([self.names[i] for i in ids]), n) for ids, n in found)
             self.entries -= self.sizes.pop(top)
         self._clear()
 
@@ -181,29 +252,27 @@ def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = L
 
     The empty phrase counts all words of its language.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_map(texts, least))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_map(texts, most_words, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
         totals: dict[str, int] = {}
 
-        def rows(lang: str, runs: Iterator[list[tuple[bytes, int]]]) -> Iterator[pa.RecordBatch]:
+        def rows(lang: str, runs: Iterable[list[tuple[str, int]]]) -> Iterator[pa.RecordBatch]:
             for run in runs:
                 phrases, n = zip(*run, strict=True)
-                phrases = pa.array(phrases, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), phrases, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(phrases), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
         for batch in batches:
             for lang, run in word_runs(batch):
                 trie = tries.setdefault(lang, PhraseTrie())
                 totals[lang] = totals.get(lang, 0) + len(run.word)
-                for words, n in frequent_phrases(run, shared.value, most_words):
-                    trie.add(words, n)
-                    if trie.entries > trie.most:
-                        yield from rows(lang, trie.spill(trie.most // 2))
+                trie.add_run(run, shared.value, most_words)
+                if trie.is_full():
+                    yield from rows(lang, trie.spill(trie.most // 2))
         for lang, trie in tries.items():
             yield from rows(lang, trie.spill())
-            yield from rows(lang, iter([[(b"", totals[lang])]]))
+            yield from rows(lang, [[("", totals[lang])]])
 
     prefix = F.substring_index("phrase", " ", 2)
     runs = texts.mapInArrow(count, "lang string, phrase string, n long").withColumn("prefix", prefix)

@@ -45,10 +45,11 @@ def test_trie_keeps_counts_through_bursts_and_spills():
     pick, counts, spilled = random.Random(2), Counter(), Counter()
     trie = PhraseTrie(burst=3, most=40)
     for _ in range(3000):
-        phrase = tuple(pick.choice([b"a", b"b", b"c", b"d"]) for _ in range(pick.randint(1, 5)))
+        phrase = [pick.randrange(4) for _ in range(pick.randint(1, 5))]
+        trie.names.update((i, "abcd"[i]) for i in phrase)
         trie.add(phrase, 2)
-        counts[b" ".join(phrase)] += 2
-        if trie.entries > trie.most:
+        counts[" ".join("abcd"[i] for i in phrase)] += 2
+        if trie.is_full():
             for run in trie.spill(20):
                 assert run == sorted(run)
                 spilled.update(dict(run))
