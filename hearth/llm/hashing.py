@@ -66,7 +66,7 @@ class RangeHash:
     @classmethod
     def _grow(cls, size: int) -> None:
         if len(cls._powers) < size:
-            size = max(size, 1 << 22)
+            size = 1 << max(20, (size - 1).bit_length())
             for name, base in (("_powers", int(MULTIPLIER)), ("_inverse", pow(int(MULTIPLIER), -1, 1 << 64))):
                 table = np.full(size, base, np.uint64)
                 table[0] = 1

@@ -6,9 +6,10 @@ all its points by their largest counts, so most pairs are refused without seeing
 
 Counts alone can't part long texts of like length, so texts are first routed to cells: two texts
 that are similar enough must share one of their first shingles in any fixed order. The order puts
-shingles that are common in a sample last, which keeps cells small and changes no result. In each
-cell, texts are compared with one pivot; only texts that it leaves in other components are then
-compared with one another. No link between components is lost and no group is expanded into pairs.
+shingles that are common in a sample last, which keeps cells small and changes no result. Small cells
+are searched with the tree at once. In a large cell, one pivot at a time meets the texts that don't
+belong to its component yet, first those that already have most links; the tree is for what a few
+pivots leave apart. No link between components is lost and no group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.sources.storage import materialize
@@ -26,7 +27,7 @@ from .components import connected_components
 from .hashing import FOLDED, RangeHash, mix, text_slices, word_ranges
 
 WORDS, PERCENT = 4, 85
-GROUPS, LEAF = 16, 32
+GROUPS, LEAF = 64, 32
 #: Texts sampled to find common shingles, and how many of these are remembered.
 SAMPLE_TEXTS, MOST_COMMON = 2000, 50_000
 #: Most texts whose ids are sent to all executors when their shingles are compared.
@@ -34,11 +35,15 @@ MOST_BROADCAST_IDS = 1_000_000
 _TOP = np.uint64(1 << 63)
 _MEMBER = "node long, size int, unit int, counts binary"
 _MEMBERS = "struct(node, size, unit, counts, root)"
+_POINT = ("size", "unit", "counts")
+#: Texts of a small cell, pivots that a larger one tries, and partners that meet a pivot in one group.
+SMALL_CELL, PIVOTS, PARTNERS = 64, 2, 10_000
+_TEXT_BYTES = 1 << 20
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
     """Sorted distinct 63-bit hashes of each text's shingles; a shorter text is one shingle."""
-    for _, data, offsets in text_slices(column):
+    for _, data, offsets in text_slices(column, _TEXT_BYTES):
         start, end, first = word_ranges(data, offsets)
         hashes = RangeHash(data, FOLDED)(start, end)
         rolled = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
@@ -123,71 +128,106 @@ class CountTree:
 def shared_cells(classes: DataFrame) -> DataFrame:
     """(cell, node) of the cells that hold several texts, one for each distinct set of texts.
 
-    Only two hashes travel for each routed shingle. Near copies share most of their first shingles,
-    so most shared cells hold the same texts as another one and would only repeat its pairs.
+    Near copies share most of their first shingles, so most shared cells hold the same texts as
+    another one and would only repeat its pairs. A cell is named by a digest of its texts.
     """
-    routed = classes.select("node", F.explode("first").alias("shingle")).repartition("shingle")
-    shared = routed.groupBy("shingle").agg(F.array_sort(F.collect_list("node")).alias("nodes")).filter(F.size("nodes") > 1)
-    shared = shared.select(F.xxhash64("nodes").alias("cell"), "nodes").dropDuplicates(["cell", "nodes"])
-    return shared.select("cell", F.explode("nodes").alias("node"))
+    routed = classes.select("node", F.explode("first").alias("shingle"))
+    held, mixed = Window.partitionBy("shingle"), F.xxhash64("node")
+    digest = F.xxhash64(F.sum(mixed.cast("decimal(38,0)")).over(held), F.count("*").over(held), F.min("node").over(held))
+    shared = routed.withColumns({"cell": digest, "held": F.count("*").over(held)}).filter("held > 1")
+    return shared.select("cell", "node").distinct()
 
 
-def fill_cells(placed: DataFrame, classes: DataFrame) -> DataFrame:
-    """(cell, members): the points of each cell's texts, every text its own component."""
-    points = classes.select("node", "size", "unit", "counts", F.col("node").alias("root"))
-    return placed.join(points, "node").groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
+def _points(column: pa.Array, unit: pa.Array) -> np.ndarray:
+    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS)
+    return counts * unit.to_numpy()[:, None].astype(np.int64)
 
 
-def candidates(cells: DataFrame, percent: int, pivot_only: bool) -> DataFrame:
-    """Pairs (a, b) of texts in one cell that the tree can't refuse and that lie in different components."""
+def pivot_pairs(members: DataFrame, links: DataFrame | None, tried: DataFrame | None, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, pivot) of each cell's next pivot with texts of other components, and the pivots.
+
+    The next pivot is the text with most links that has not been one in this cell.
+    """
+    free = members if tried is None else members.join(tried, ["cell", "node"], "left_anti")
+    degree = F.lit(0)
+    if links is not None:
+        ends = links.select(F.explode(F.array("a", "pivot")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        free, degree = free.join(ends, "node", "left"), F.coalesce("degree", F.lit(0))
+    best = free.groupBy("cell").agg(F.min_by(F.struct("node", "root", *_POINT), F.struct(-degree, "node")).alias("p"))
+    best = materialize(best.select("cell", *(F.col(f"p.{x}").alias(f"p_{x}") for x in ("node", "root", *_POINT))), "pivots")
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shared = np.minimum(_points(batch["counts"], batch["unit"]), _points(batch["p_counts"], batch["p_unit"])).sum(1)
+                size, other = (batch[x].to_numpy().astype(np.int64) for x in ("size", "p_size"))
+                near = can_link(np.minimum(shared, np.minimum(size, other)), size, other, percent)
+                yield pa.RecordBatch.from_arrays([batch["node"], batch["p_node"]], ["a", "pivot"]).filter(pa.array(near))
+
+    met = members.join(best, "cell").filter("root <> p_root").dropDuplicates(["node", "p_node"])
+    met = met.select("node", "p_node", *_POINT, *(f"p_{x}" for x in _POINT))
+    return met.mapInArrow(bound, "a long, pivot long"), best.select("cell", F.col("p_node").alias("node"))
+
+
+def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, pivot) of all texts of one cell that lie in different components and may be similar."""
+    cells = members.groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch["members"]:
                 cell = members.values
-                node, size, unit, root = (cell.field(x).to_numpy() for x in ("node", "size", "unit", "root"))
-                points = np.frombuffer(b"".join(cell.field("counts").to_pylist()), np.uint8).reshape(-1, GROUPS) * unit[:, None].astype(np.int64)
+                node, size, root = (cell.field(x).to_numpy() for x in ("node", "size", "root"))
+                points = _points(cell.field("counts"), cell.field("unit"))
                 tree = CountTree(points, size.astype(np.int64))
-                for k in [int(np.argmin(node))] if pivot_only else range(len(node)):
+                for k in range(len(node)):
                     met = tree.search(points[k], int(size[k]), percent)
-                    met = met[(root[met] != root[k]) & (pivot_only | (node[met] < node[k]))]
+                    met = met[(root[met] != root[k]) & (node[met] < node[k])]
                     if len(met):
-                        a, b = np.maximum(node[met], node[k]), np.minimum(node[met], node[k])
-                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(met), node[k])), pa.array(node[met])], ["a", "pivot"])
 
-    return cells.select("members").mapInArrow(search, "a long, b long").distinct()
+    return cells.select("members").mapInArrow(search, "a long, pivot long").distinct()
 
 
 def verify(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Keep the pairs whose shingle sets are similar enough, by comparing the sets themselves.
+    """Keep the pairs (a, pivot) whose shingle sets are similar enough, by comparing the sets themselves.
 
-    Sets travel as 32-bit hashes, of which two in one pair of texts practically never collide.
+    The set of each `a` travels to its pivot. A pivot with many partners meets them in several groups,
+    and a group streams by with only the pivot's set in memory.
     """
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = materialize(nodes.join(needed, "node").select("node", "row"), "needed")
-    if needed.count() <= MOST_BROADCAST_IDS:
-        needed = F.broadcast(needed)
+    groups = pairs.groupBy("pivot").agg(F.floor(F.count("*") / PARTNERS).alias("last"))
+    sized = pairs.join(groups, "pivot").select(F.col("a").alias("node"), "pivot", F.pmod("a", F.col("last") + 1).alias("part"), F.col("a").alias("other"))
+    own = groups.select(F.col("pivot").alias("node"), "pivot", F.explode(F.sequence(F.lit(0), "last")).alias("part"), F.lit(None).cast("long").alias("other"))
+    sent = sized.unionByName(own).join(nodes, "node").groupBy("row").agg(F.collect_list(F.struct("pivot", "part", "other")).alias("to"))
+    sent = materialize(sent, "sent")
+    if sent.count() <= MOST_BROADCAST_IDS and pairs.count() <= MOST_BROADCAST_IDS:
+        sent = F.broadcast(sent)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(x.astype(np.uint32)).tobytes() for x in shingle_sets(batch["text"], words)]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "shingles"])
+            found = [x.tobytes() for x in shingle_sets(batch["text"], words)]
+            yield pa.RecordBatch.from_arrays([batch["to"], pa.array(found, pa.binary())], ["to", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.uint64)
         for batch in batches:
             yes = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                both = int((x[at] == y).sum())
-                yes.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(yes, pa.bool_()))
-
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(needed, "row").select("node", "text")
-    held = materialize(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "sets")
-    both = pairs.join(held.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(held.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+            for other, found in zip(batch["other"].to_pylist(), batch["shingles"], strict=True):
+                found = np.frombuffer(found.as_buffer(), np.uint64)
+                if other is None:
+                    held = found.copy()
+                    yes.append(False)
+                else:
+                    at = np.minimum(np.searchsorted(held, found), len(held) - 1)
+                    both = int((held[at] == found).sum())
+                    yes.append(100 * both >= percent * (len(held) + len(found) - both))
+            yield pa.RecordBatch.from_arrays([batch["other"], batch["pivot"]], ["a", "pivot"]).filter(pa.array(yes, pa.bool_()))
+
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(sent, "row").select("to", "text")
+    held = texts.mapInArrow(sets, "to array<struct<pivot: long, part: long, other: long>>, shingles binary")
+    held = held.select(F.inline("to"), "shingles").repartition("pivot", "part")
+    ordered = held.sortWithinPartitions("pivot", "part", F.asc_nulls_first("other"))
+    return ordered.mapInArrow(compare, "a long, pivot long").distinct()
 
 
 def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -204,19 +244,28 @@ def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERC
         *(F.first(x).alias(x) for x in ("size", "unit", "counts", "first"))
     )
     classes = materialize(classes, "classes")
-    cells = materialize(fill_cells(shared_cells(classes), classes), "cells")
+    placed = materialize(shared_cells(classes), "cells")
+    points = classes.select("node", *_POINT)
     holders = rows.filter("size > 0").groupBy("node").agg(F.min("row").alias("row"))
-    found = None
-    for pivot_only in (True, False):
-        pairs = materialize(candidates(cells, percent, pivot_only), "pairs")
-        links = verify(pairs, keyed, holders, words, percent)
-        found = materialize(links if found is None else links.unionByName(found), "found")
-        roots = connected_components(found)
-        if pivot_only:
-            flat = cells.select("cell", F.explode("members").alias("m")).select("cell", "m.node", "m.size", "m.unit", "m.counts")
-            flat = flat.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            cells = flat.groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
-            cells = cells.filter(F.size(F.array_distinct("members.root")) > 1)
+    links = tried = None
+    roots = classes.select("node", F.col("node").alias("root")).limit(0)
+    for turn in range(PIVOTS + 1):
+        members = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = members.groupBy("cell").agg(F.count("*").alias("held"), F.min("root").alias("_low"), F.max("root").alias("_high"))
+        split = split.filter("_low < _high" if turn == 0 else f"_low < _high AND held > {SMALL_CELL}").select("cell", "held")
+        members = materialize(members.join(split, "cell").join(points, "node"), "members")
+        if members.isEmpty():
+            break
+        if turn < PIVOTS:
+            pairs, pivots = pivot_pairs(members.filter(F.col("held") > SMALL_CELL), links, tried, percent)
+            tried = pivots if tried is None else tried.unionByName(pivots)
+            if turn == 0:
+                pairs = pairs.unionByName(tree_pairs(members.filter(F.col("held") <= SMALL_CELL), percent)).distinct()
+        else:
+            pairs = tree_pairs(members, percent)
+        new = verify(materialize(pairs, "pairs"), keyed, holders, words, percent)
+        links = materialize(new if links is None else links.unionByName(new), "found")
+        roots = connected_components(links.withColumnRenamed("pivot", "b"))
     named = rows.filter("size > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("node", "root").agg(F.min("doc_id").alias("_least"))
     names = names.join(names.groupBy("root").agg(F.min("_least").alias("component_id")), "root").select("node", "component_id")
