@@ -6,10 +6,10 @@ all its points by their largest counts, so most pairs are refused without seeing
 
 Counts alone can't part long texts of like length, so texts are first routed to cells: two texts
 that are similar enough must share one of their first shingles in any fixed order. The order puts
-shingles that are common in a sample last, which keeps cells small and changes no result. Small cells
-are searched with the tree at once. In a large cell, one pivot at a time meets the texts that don't
-belong to its component yet, first those that already have most links; the tree is for what a few
-pivots leave apart. No link between components is lost and no group is expanded into pairs.
+shingles that are common in a sample last, which keeps cells small and changes no result. In each
+cell, a pivot meets all other texts. The texts of small cells that it leaves apart are searched with
+the tree. In large cells further pivots come first, those that already have most links, as the tree
+search could find most pairs of a large group. No link between components is lost and no group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from .components import connected_components
 from .hashing import FOLDED, RangeHash, mix, text_slices, word_ranges
 
 WORDS, PERCENT = 4, 85
-GROUPS, LEAF = 64, 32
+GROUPS, LEAF = 256, 32
 #: Texts sampled to find common shingles, and how many of these are remembered.
 SAMPLE_TEXTS, MOST_COMMON = 2000, 50_000
 #: Most texts whose ids are sent to all executors when their shingles are compared.
@@ -36,7 +36,7 @@ _TOP = np.uint64(1 << 63)
 _MEMBER = "node long, size int, unit int, counts binary"
 _MEMBERS = "struct(node, size, unit, counts, root)"
 _POINT = ("size", "unit", "counts")
-#: Texts of a small cell, pivots that a larger one tries, and partners that meet a pivot in one group.
+#: Texts of a small cell, further pivots that a larger one tries, and partners that meet a pivot in one group.
 SMALL_CELL, PIVOTS, PARTNERS = 64, 2, 10_000
 _TEXT_BYTES = 1 << 20
 
@@ -249,17 +249,17 @@ def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERC
     holders = rows.filter("size > 0").groupBy("node").agg(F.min("row").alias("row"))
     links = tried = None
     roots = classes.select("node", F.col("node").alias("root")).limit(0)
-    for turn in range(PIVOTS + 1):
+    for turn in range(PIVOTS + 2):
         members = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = members.groupBy("cell").agg(F.count("*").alias("held"), F.min("root").alias("_low"), F.max("root").alias("_high"))
-        split = split.filter("_low < _high" if turn == 0 else f"_low < _high AND held > {SMALL_CELL}").select("cell", "held")
+        split = split.filter("_low < _high" if turn < 2 else f"_low < _high AND held > {SMALL_CELL}").select("cell", "held")
         members = materialize(members.join(split, "cell").join(points, "node"), "members")
         if members.isEmpty():
             break
-        if turn < PIVOTS:
-            pairs, pivots = pivot_pairs(members.filter(F.col("held") > SMALL_CELL), links, tried, percent)
+        if turn <= PIVOTS:
+            pairs, pivots = pivot_pairs(members if turn == 0 else members.filter(F.col("held") > SMALL_CELL), links, tried, percent)
             tried = pivots if tried is None else tried.unionByName(pivots)
-            if turn == 0:
+            if turn == 1:
                 pairs = pairs.unionByName(tree_pairs(members.filter(F.col("held") <= SMALL_CELL), percent)).distinct()
         else:
             pairs = tree_pairs(members, percent)
