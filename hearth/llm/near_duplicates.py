@@ -143,7 +143,7 @@ def _points(column: pa.Array, unit: pa.Array) -> np.ndarray:
     return counts * unit.to_numpy()[:, None].astype(np.int64)
 
 
-def pivot_pairs(members: DataFrame, links: DataFrame | None, tried: DataFrame | None, percent: int) -> tuple[DataFrame, DataFrame]:
+def pivot_pairs(members: DataFrame, points: DataFrame, links: DataFrame | None, tried: DataFrame | None, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, pivot) of each cell's next pivot with texts of other components, and the pivots.
 
     The next pivot is the text with most links that has not been one in this cell.
@@ -153,8 +153,8 @@ def pivot_pairs(members: DataFrame, links: DataFrame | None, tried: DataFrame |
     if links is not None:
         ends = links.select(F.explode(F.array("a", "pivot")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
         free, degree = free.join(ends, "node", "left"), F.coalesce("degree", F.lit(0))
-    best = free.groupBy("cell").agg(F.min_by(F.struct("node", "root", *_POINT), F.struct(-degree, "node")).alias("p"))
-    best = materialize(best.select("cell", *(F.col(f"p.{x}").alias(f"p_{x}") for x in ("node", "root", *_POINT))), "pivots")
+    best = free.groupBy("cell").agg(F.min_by(F.struct("node", "root"), F.struct(-degree, "node")).alias("p"))
+    best = materialize(best.select("cell", F.col("p.node").alias("p_node"), F.col("p.root").alias("p_root")), "pivots")
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,14 +164,14 @@ def pivot_pairs(members: DataFrame, links: DataFrame | None, tried: DataFrame |
                 near = can_link(np.minimum(shared, np.minimum(size, other)), size, other, percent)
                 yield pa.RecordBatch.from_arrays([batch["node"], batch["p_node"]], ["a", "pivot"]).filter(pa.array(near))
 
-    met = members.join(best, "cell").filter("root <> p_root").dropDuplicates(["node", "p_node"])
-    met = met.select("node", "p_node", *_POINT, *(f"p_{x}" for x in _POINT))
+    met = members.join(best, "cell").filter("root <> p_root").select("node", "p_node").distinct()
+    met = met.join(points, "node").join(points.withColumnsRenamed({x: f"p_{x}" for x in ("node", *_POINT)}), "p_node")
     return met.mapInArrow(bound, "a long, pivot long"), best.select("cell", F.col("p_node").alias("node"))
 
 
-def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
+def tree_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, pivot) of all texts of one cell that lie in different components and may be similar."""
-    cells = members.groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
+    cells = members.join(points, "node").groupBy("cell").agg(F.collect_list(F.expr(_MEMBERS)).alias("members"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,16 +253,16 @@ def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERC
         members = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = members.groupBy("cell").agg(F.count("*").alias("held"), F.min("root").alias("_low"), F.max("root").alias("_high"))
         split = split.filter("_low < _high" if turn < 2 else f"_low < _high AND held > {SMALL_CELL}").select("cell", "held")
-        members = materialize(members.join(split, "cell").join(points, "node"), "members")
+        members = materialize(members.join(split, "cell"), "members")
         if members.isEmpty():
             break
         if turn <= PIVOTS:
-            pairs, pivots = pivot_pairs(members if turn == 0 else members.filter(F.col("held") > SMALL_CELL), links, tried, percent)
+            pairs, pivots = pivot_pairs(members if turn == 0 else members.filter(F.col("held") > SMALL_CELL), points, links, tried, percent)
             tried = pivots if tried is None else tried.unionByName(pivots)
             if turn == 1:
-                pairs = pairs.unionByName(tree_pairs(members.filter(F.col("held") <= SMALL_CELL), percent)).distinct()
+                pairs = pairs.unionByName(tree_pairs(members.filter(F.col("held") <= SMALL_CELL), points, percent)).distinct()
         else:
-            pairs = tree_pairs(members, percent)
+            pairs = tree_pairs(members, points, percent)
         new = verify(materialize(pairs, "pairs"), keyed, holders, words, percent)
         links = materialize(new if links is None else links.unionByName(new), "found")
         roots = connected_components(links.withColumnRenamed("pivot", "b"))
