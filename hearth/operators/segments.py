@@ -2,10 +2,9 @@
 
 ``segment_summary`` drops rows with a null in any key (as a grouping that ignores missing
 keys does) and skips null measures. Counts and means come from one hash aggregate with a
-map-side partial step. On large inputs exact medians come from
+map-side partial step. Exact medians come from
 ``hearth.operators.quantiles.exact_medians``, so no segment's values are ever gathered in one
-task, however large a share of the rows it holds, and are joined per group on the (non-null)
-keys; on inputs known to be small they are Spark's ``median`` in the same aggregate.
+task, however large a share of the rows it holds, and are joined per group on the keys.
 """
 
 from __future__ import annotations
