@@ -8,11 +8,16 @@ available, and price, month and stage measures are derived.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import clean, dedup, enrich, features, segments, stack
+from hearth.sources.sinks import read_if_present
 from hearth.sources.storage import materialize
-from hearth.sources.tables import LOAD_ORDER, read_feed, read_rates, read_report_feed
+from hearth.sources.tables import LOAD_ORDER, MORTGAGE_RATES, read_feed, read_report_feed, table_path
+
+log = logging.getLogger(__name__)
 
 RANK = "feed_rank"
 PREVIEW_COLUMNS = ("ListingKey", "PropertySubType", "CountyOrParish", "ListPrice", "ClosePrice",
@@ -39,10 +44,11 @@ def market_rows(listing: DataFrame, sold: DataFrame, rates: DataFrame | None) ->
 
 
 def _rates_or_none(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return read_rates(spark, root)
-    except Exception:
-        return None
+    """The rate series, or None where there is none; a series that can't be read is an error."""
+    rates = read_if_present(spark, table_path(root, MORTGAGE_RATES))
+    if rates is None:
+        log.warning("no mortgage rates under %s: the market table goes without them", root)
+    return rates
 
 
 def _ranked(spark: SparkSession, root: str) -> DataFrame:

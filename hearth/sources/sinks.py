@@ -27,6 +27,9 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false
                "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
                "dateFormat": "yyyy-MM-dd"}
 
+# Property of a published view that names the table it shows.
+PUBLISHED = "hearth.published"
+
 
 def csv_ready(df: DataFrame) -> DataFrame:
     """Durations become whole-second counts so the CSV holds plain numbers."""
@@ -68,6 +71,21 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .schema(schema).csv(path))
 
 
+def point_name_at(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Let the catalog name ``name`` stand for the CSV table at ``path``.
+
+    The name is a view, replaced in one step; the tables it stood for before stay where they are,
+    registered as ``<name>_<id>``. A table or view of that name made by anything else is an error.
+    """
+    if spark.catalog.tableExists(name):
+        held = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == PUBLISHED).count()
+        if not held:
+            raise ValueError(f"{name} exists and was not published by this library")
+    stored = f"{name}_{uuid.uuid4().hex}"
+    spark.catalog.createTable(stored, path, "csv", schema, **CSV_OPTIONS, multiLine="true")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{PUBLISHED}' = '{stored}') AS SELECT * FROM {stored}")
+
+
 def replace_table(df: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``df`` as version ``version`` of the table under ``root`` and commit it.
 

@@ -37,9 +37,9 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def new_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused location under the shared folder."""
-    return os.path.join(work_dir(spark), f"hearth-{name}-{uuid.uuid4().hex}")
+def new_path(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """A fresh, unused location under ``folder``, or else under the shared folder."""
+    return os.path.join(folder or work_dir(spark), f"hearth-{name}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
