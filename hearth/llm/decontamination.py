@@ -119,6 +119,21 @@ def find_contamination(documents: DataFrame, items: DataFrame, width: int = WIND
     )
 
 
+def find_near_passages(documents: DataFrame, items: DataFrame, width: int = WINDOW, distance: int = WINDOW) -> DataFrame:
+    """Pairs (doc_id, item_id) where a document comes near a passage of an item without having to repeat it.
+
+    A document is near if the two rarest terms of one of the item's windows stand within `distance`
+    words of each other, in any order. Each pair comes once, repeated rows included; null texts and
+    items without words have none.
+    """
+    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), folded_words("text").alias("words"))
+    windows = materialize(test_windows(items, width), "test-windows")
+    lookups = materialize(plan_lookups(texts, windows), "lookups")
+    near = find_near(build_postings(texts, lookups.select("term").distinct(), width).select("term", "text_key", "position"), lookups, distance)
+    matched = near.join(windows, "window").select("text_key", "item_id").distinct()
+    return texts.select("doc_id", "text_key").join(matched, "text_key").select("doc_id", "item_id").distinct()
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Search all documents for the passages of the benchmark table."""
     return find_contamination(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
