@@ -124,7 +124,8 @@ def _packed_blocks(sized: DataFrame, parts: DataFrame, block_words: int) -> Data
 def _draws(sized: DataFrame, parts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Every packed block with each slot that draws it; a block that none draws has a null slot."""
     slots = draw_blocks(_targets(parts), block_words, seed).select("shard", "slot", "block", _source_key().alias("_key"))
-    drawn = _packed_blocks(sized, parts, block_words).join(slots, ["_key", "block"], "left")
+    # Slots come from a handful of sources, so Spark takes them for few and would send all to every task.
+    drawn = _packed_blocks(sized, parts, block_words).join(slots.hint("shuffle_hash"), ["_key", "block"], "left")
     return drawn.withColumn("source", F.when(F.col("_key") != "", F.expr("substring(_key, 2)")))
 
 
