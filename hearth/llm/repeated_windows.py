@@ -22,6 +22,9 @@ from .hashing import MULTIPLIER, RangeHash, mix, text_slices
 
 LENGTH, ANCHOR = 100, 20
 _FIRST_ID = -(1 << 63)
+_SLICE_BYTES = 1 << 19
+#: Runs whose windows are compared at once.
+_RUNS_AT_ONCE = 4096
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -60,6 +63,17 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
     return first, count, grams[anchor[new]], RangeHash(data)(first, first + count + length - 1)
 
 
+def _sliced_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """`window_runs` of about half a megabyte of texts at a time, as its working arrays take many times the text."""
+    found, row = [], 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SLICE_BYTES, "right")) - 1)
+        first, *rest = window_runs(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], length)
+        found.append((first + offsets[row], *rest))
+        row = end
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def find_runs(texts: DataFrame, length: int) -> DataFrame:
     """Runs of all texts as (anchor, content, doc_id, row, start, n, covered).
 
@@ -71,7 +85,7 @@ def find_runs(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids, rows = batch["doc_id"].to_numpy(), batch["row"].to_numpy()
             for top, data, offsets in text_slices(batch["text"]):
-                first, count, anchor, content = window_runs(data, offsets, length)
+                first, count, anchor, content = _sliced_runs(data, offsets, length)
                 text = np.searchsorted(offsets, first, "right") - 1
                 start, doc_id, row = first - offsets[text], ids[top + text], rows[top + text]
                 order = np.lexsort((start, doc_id, content))
@@ -96,6 +110,44 @@ def settle_runs(runs: DataFrame) -> DataFrame:
     return settled.filter("covered OR _open").select("row", "doc_id", "start", "n", "anchor", "covered")
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
+    """Tables of about `rows` rows from batches sorted by long keys; rows with equal keys stay together."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        for top in range(0, batch.num_rows, rows):
+            piece = batch.slice(top, rows)
+            new = np.zeros(piece.num_rows, bool)
+            for key in keys:
+                values = piece[key].to_numpy()
+                new[1:] |= values[1:] != values[:-1]
+                new[0] |= bool(rest) and rest[-1][key][-1].as_py() != values[0]
+            last = int(np.flatnonzero(new)[-1]) if new.any() else 0
+            if new.any() and (rest or last):
+                yield pa.Table.from_batches([*rest, piece.slice(0, last)])
+                rest = []
+            rest.append(piece.slice(last))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+class SeenHashes:
+    """A growing set of hashes, kept as sorted arrays of falling size."""
+
+    def __init__(self):
+        self.parts: list[np.ndarray] = []
+
+    def add(self, hashes: np.ndarray) -> None:
+        self.parts.append(np.unique(hashes))
+        while len(self.parts) > 1 and 2 * len(self.parts[-1]) >= len(self.parts[-2]):
+            self.parts.append(np.union1d(self.parts.pop(), self.parts.pop()))
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(hashes), bool)
+        for part in self.parts:
+            found |= part[np.minimum(np.searchsorted(part, hashes), len(part) - 1)] == hashes
+        return found
+
+
 def settle_windows(open_runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Spans (row, start, end) of single windows that stand earlier, among runs with equal anchors."""
 
@@ -109,34 +161,42 @@ def settle_windows(open_runs: DataFrame, texts: DataFrame, length: int) -> DataF
                 yield pa.RecordBatch.from_arrays([part.field("anchor"), *same, part.field("start"), around], ["anchor", "row", "doc_id", "start", "around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts).combine_chunks()
-        around = table["around"].combine_chunks().cast(pa.large_binary())
-        offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
-        data = np.frombuffer(around.buffers()[2], np.uint8)
-        n = np.diff(offsets) - length + 1
-        run = np.repeat(np.arange(len(n)), n)
-        inside = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-        at = offsets[run] + inside
-        hashes = RangeHash(data)(at, at + length)
-        doc_id, start = table["doc_id"].to_numpy()[run], table["start"].to_numpy()[run] + inside
-        order = np.lexsort((start, doc_id, hashes))
-        leader = np.concatenate(([True], np.diff(hashes[order]) != 0))
-        lead = order[np.maximum.accumulate(np.where(leader, np.arange(len(order)), 0))]
-        late = np.zeros(len(order), bool)
-        late[order] = (doc_id[lead] != doc_id[order]) | (start[lead] != start[order])
-        edge = np.concatenate(([True], np.diff(run) != 0)) | np.concatenate(([True], ~late[:-1]))
-        first = np.flatnonzero(late & edge)
-        last = np.flatnonzero(late & np.append(edge[1:] | ~late[1:], True))
-        row = table["row"].to_numpy()[run[first]]
-        ends = (start[last] + length).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(start[first].astype(np.int32)), pa.array(ends)], ["row", "start", "end"])
+        seen, seen_anchor = SeenHashes(), None
+        for table in whole_groups(batches, ["anchor", "doc_id"], _RUNS_AT_ONCE):
+            around = table["around"].combine_chunks().cast(pa.large_binary())
+            offsets = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
+            data = np.frombuffer(around.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+            offsets = offsets - offsets[0]
+            n = np.diff(offsets) - length + 1
+            run = np.repeat(np.arange(len(n)), n)
+            inside = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+            at = offsets[run] + inside
+            hashes = RangeHash(data)(at, at + length)
+            doc_id, start = table["doc_id"].to_numpy()[run], table["start"].to_numpy()[run] + inside
+            order = np.lexsort((start, doc_id, hashes))
+            leader = np.concatenate(([True], np.diff(hashes[order]) != 0))
+            lead = order[np.maximum.accumulate(np.where(leader, np.arange(len(order)), 0))]
+            late = np.zeros(len(order), bool)
+            late[order] = (doc_id[lead] != doc_id[order]) | (start[lead] != start[order])
+            # Documents come in order, so windows of the same anchor in earlier tables stand earlier.
+            anchor = table["anchor"].to_numpy()
+            if anchor[0] == seen_anchor:
+                open_windows = int(n[anchor == seen_anchor].sum())
+                late[:open_windows] |= seen.holds(hashes[:open_windows])
+            if anchor[-1] != seen_anchor:
+                seen, seen_anchor = SeenHashes(), anchor[-1]
+            seen.add(hashes[len(hashes) - int(n[anchor == seen_anchor].sum()) :])
+            edge = np.concatenate(([True], np.diff(run) != 0)) | np.concatenate(([True], ~late[:-1]))
+            first = np.flatnonzero(late & edge)
+            last = np.flatnonzero(late & np.append(edge[1:] | ~late[1:], True))
+            row = table["row"].to_numpy()[run[first]]
+            ends = (start[last] + length).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(start[first].astype(np.int32)), pa.array(ends)], ["row", "start", "end"])
 
     packed = open_runs.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
     cuts = texts.join(packed, "row").mapInArrow(cut, "anchor long, row long, doc_id long, start int, around binary")
-    return cuts.repartition("anchor").mapInArrow(compare, "row long, start int, end int")
+    ordered = cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    return ordered.mapInArrow(compare, "row long, start int, end int")
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -156,7 +216,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = whole.unionByName(single).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few texts at a time, as each is held here as text, bytes and what remains.
+        for batch in (batch.slice(top, 1024) for batch in batches for top in range(0, batch.num_rows, 1024)):
             results = []
             for text, spans in zip(batch["text"].to_pylist(), batch["_spans"], strict=True):
                 data, kept, done, removed, count = (text or "").encode(), [], 0, 0, 0
