@@ -52,6 +52,11 @@ def text_slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[i
         row = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces, for steps whose results take many times the text in memory."""
+    return (batch.slice(top, rows) for batch in batches for top in range(0, batch.num_rows, rows))
+
+
 class RangeHash:
     """Hashes of any byte range of one flat array, from prefix sums of a polynomial."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hearth.sources.storage import materialize
 
 from .components import connected_components
-from .hashing import FOLDED, RangeHash, mix, text_slices, word_ranges
+from .hashing import FOLDED, RangeHash, mix, small_batches, text_slices, word_ranges
 
 WORDS, PERCENT = 4, 85
 GROUPS, LEAF = 256, 32
@@ -79,7 +79,7 @@ def fingerprint(documents: DataFrame, words: int = WORDS, percent: int = PERCENT
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.append(shared.value, ~np.uint64(0))
-        for batch in batches:
+        for batch in small_batches(batches, 1024):
             rows = []
             for found in shingle_sets(batch["text"], words):
                 counts = np.bincount((found >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
@@ -204,7 +204,7 @@ def verify(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, words: int,
         sent = F.broadcast(sent)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1024):
             found = [x.tobytes() for x in shingle_sets(batch["text"], words)]
             yield pa.RecordBatch.from_arrays([batch["to"], pa.array(found, pa.binary())], ["to", "shingles"])
 

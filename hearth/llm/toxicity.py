@@ -3,8 +3,9 @@
 Writers hide insults as `1d10t`, `i d i o t` or `idiooot`. Each such fragment becomes a lattice of
 readings (look-alike characters swapped, separators dropped or read as word breaks, stretched letters
 shortened), a Viterbi search picks the reading that a model of known words and of characters finds
-likeliest, and a logistic model scores the restored words. Model and classifier are fitted on a bounded sample of labelled rows;
-every document is then scored whole, inside the task that read it, without a shuffle.
+likeliest, and a logistic model scores the restored words. Spark counts words, characters and signs
+over all labelled rows and fits the logistic model on all of them; every document is then scored
+whole, inside the task that read it, without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,17 +15,29 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from sys import intern
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Most labelled rows of either class that the models are fitted on.
-SAMPLE_PER_CLASS = 2500
+from hearth.sources.storage import materialize
+
+from .hashing import small_batches
+
 THRESHOLD = 0.3
+#: Words that the decoder knows by name, the most frequent ones; it reads rarer ones by their characters.
+KNOWN_WORDS = 50_000
+#: Character triples that it keeps, most frequent first; alphabets have far fewer.
+KNOWN_TRIPLES = 200_000
+#: Signs that the classifier weighs, and toxic texts that must show one.
+SIGNS_KEPT, LEAST_TOXIC = 400, 4
+#: Weight of the penalty on the classifier's weights.
+PENALTY = 0.3
+#: Counted signs that a task holds before it passes them on.
+_MOST_HELD = 100_000
+#: Most labelled rows whose labels are sent to all executors; with more, texts are shuffled to their labels.
+MOST_BROADCAST_LABELS = 2_000_000
 
 #: Letters that a look-alike character can stand for.
 LOOKALIKES = {
@@ -70,18 +83,21 @@ def fragments(text: str) -> tuple[set[str], set[str]]:
 class Decoder:
     """Restores hidden words with a Viterbi search over known words and a character trigram model."""
 
-    def __init__(self, words: Iterable[str]):
-        """Learn from words; one that comes more often is a likelier reading."""
+    def __init__(self, words: Iterable[str] | dict[str, int], triples: dict[str, int] | None = None, total: int | None = None):
+        """Learn from words or their counts; one that comes more often is a likelier reading.
+
+        Where `words` are only the frequent ones, `triples` counts the character triples of all
+        distinct words, each with two blanks before it and one after it, and `total` all words.
+        """
         counts = Counter(words)
-        triples, pairs = Counter(), Counter()
-        for word in counts:
-            padded = f"  {word} "
-            for i in range(2, len(padded)):
-                triples[padded[i - 2 : i + 1]] += 1
-                pairs[padded[i - 2 : i]] += 1
+        if triples is None:
+            triples = Counter(f"  {word} "[i : i + 3] for word in counts for i in range(len(word) + 1))
+        pairs = Counter()
+        for triple, n in triples.items():
+            pairs[triple[:2]] += n
         self.cost = {t: -math.log((n + 0.05) / (pairs[t[:2]] + 2.0)) for t, n in triples.items()}
         self.unseen = {p: -math.log(0.05 / (n + 2.0)) for p, n in pairs.items()}
-        total = sum(counts.values())
+        total = total or sum(counts.values())
         self.known = {"  " + word: math.log(total / n) for word, n in counts.items()}
         self.starts = {word[:i] for word in self.known for i in range(2, len(word) + 1)}
 
@@ -153,13 +169,21 @@ class ToxicityModel:
         return self.__dict__ | {"restore": None}
 
     @classmethod
-    def fit(cls, rows: list[tuple[Iterable[str], Iterable[str], int]], signs_kept: int = 400) -> ToxicityModel:
-        """Fit on (words, hidden fragments, label); without both classes the score is constant."""
+    def constant(cls, decoder: Decoder, toxic: int, rows: int) -> ToxicityModel:
+        """A model that gives every text the share of toxic ones."""
+        rate = (toxic + 0.5) / (rows + 1) if rows else 0.01
+        return cls(decoder, {}, math.log(rate / (1 - rate)), 0.0)
+
+    @classmethod
+    def fit(cls, rows: list[tuple[Iterable[str], Iterable[str], int]], signs_kept: int = SIGNS_KEPT) -> ToxicityModel:
+        """Fit on (words, hidden fragments, label) in memory; `fit_toxicity` does the same for tables.
+
+        Without both classes the score is constant.
+        """
         decoder = Decoder(word for words, _, _ in rows for word in words)
         label = np.array([y for _, _, y in rows], float)
         if not 0 < label.sum() < len(label):
-            rate = (label.sum() + 0.5) / (len(label) + 1) if len(label) else 0.01
-            return cls(decoder, {}, math.log(rate / (1 - rate)), 0.0)
+            return cls.constant(decoder, int(label.sum()), len(label))
 
         restore = lru_cache(50_000)(decoder.restore)
 
@@ -171,7 +195,7 @@ class ToxicityModel:
         for row in rows:
             if row[2]:
                 toxic.update(set(signs(read(row))))
-        toxic = {s: n for s, n in toxic.items() if n >= 4}
+        toxic = {s: n for s, n in toxic.items() if n >= LEAST_TOXIC}
         for row in rows:
             if not row[2]:
                 clean.update(s for s in set(signs(read(row))) if s in toxic)
@@ -187,23 +211,30 @@ class ToxicityModel:
         weights, bias = _logistic(x, label)
         return cls(decoder, dict(zip(kept, map(float, weights), strict=False)), bias, float(weights[-1]))
 
-    def score(self, text: str) -> float:
-        """Probability that a text is toxic."""
+    def read(self, words: Iterable[str], hidden: Iterable[str]) -> set[str]:
+        """The plain words of a text and those that its other fragments hide."""
         if self.restore is None:
             self.restore = lru_cache(50_000)(self.decoder.restore)
-        words, hidden = fragments(text)
-        length = len(words)
+        found = set(words)
         for fragment in hidden:
             restore = self.restore if len(fragment) <= _KEPT_LENGTH else self.decoder.restore
-            words.update(restore(fragment).split())
+            found.update(restore(fragment).split())
+        return found
+
+    def found_signs(self, words: Iterable[str]) -> Counter:
+        """How many of the words show each sign that the model weighs."""
         weights, heads = self.weights, self.heads
-        found = Counter(s for s in signs(word for word in words if word[:4] in heads) if s in weights)
-        z = self.bias + self.length_weight * (math.log1p(length) - 5)
-        z += sum(weights[s] * math.log1p(n) for s, n in found.items())
+        return Counter(s for s in signs(word for word in words if word[:4] in heads) if s in weights)
+
+    def score(self, text: str) -> float:
+        """Probability that a text is toxic."""
+        words, hidden = fragments(text)
+        z = self.bias + self.length_weight * (math.log1p(len(words)) - 5)
+        z += sum(self.weights[s] * math.log1p(n) for s, n in self.found_signs(self.read(words, hidden)).items())
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, steps: int = 150) -> tuple[np.ndarray, float]:
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, steps: int = 150) -> tuple[np.ndarray, float]:
     """Accelerated gradient descent on the penalised log loss."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     shrink = np.full(x.shape[1], penalty, np.float32)
@@ -228,28 +259,109 @@ def crc_of_id(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary"))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on labelled documents, at most `per_class` toxic and as many others.
-
-    Rows without a label or an id are left out; which rows are taken depends on their ids alone.
-    """
-    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna().distinct()
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    toxic, other = (labels.filter(F.col("label") == y).orderBy(*order).limit(per_class) for y in (1, 0))
-    sample = documents.select("doc_id", "text").join(F.broadcast(toxic.unionByName(other)), "doc_id")
+def _labelled_words(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(label, words, hidden): the fragments of every labelled text, parted by spaces and by line feeds."""
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).filter("label IN (0, 1)")
+    labels = materialize(labels.dropna().distinct(), "labels")
+    if labels.count() <= MOST_BROADCAST_LABELS:
+        labels = F.broadcast(labels)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 256):
             parts = [fragments(text or "") for text in batch["text"].to_pylist()]
-            columns = [batch["label"], *(pa.array([" ".join(x) if k == 0 else "\n".join(x) for x in side]) for k, side in enumerate(zip(*parts, strict=True)))] if parts else []
-            if parts:
-                yield pa.RecordBatch.from_arrays(columns, ["label", "words", "hidden"])
+            words, hidden = (pa.array([sign.join(p[k]) for p in parts], pa.string()) for k, sign in enumerate(" \n"))
+            yield pa.RecordBatch.from_arrays([batch["label"], words, hidden], ["label", "words", "hidden"])
+
+    rows = documents.select("doc_id", "text").join(labels, "doc_id").select("label", "text")
+    return materialize(rows.mapInArrow(split, "label int, words string, hidden string"), "labelled-words")
+
+
+def _fit_decoder(rows: DataFrame) -> Decoder:
+    """Count the words of all rows, and the characters of all distinct words."""
+    words = rows.select(F.explode(F.split("words", " ")).alias("word")).filter("word <> ''")
+    words = materialize(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    known = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    padded = F.concat(F.lit("  "), "word", F.lit(" "))
+    places = F.explode(F.sequence(F.lit(1), F.length("word") + 1))
+    triples = words.select(padded.alias("padded"), places.alias("at")).groupBy(F.expr("substring(padded, at, 3)").alias("triple")).count()
+    triples = triples.orderBy(F.desc("count"), "triple").limit(KNOWN_TRIPLES).collect()
+    return Decoder(dict(map(tuple, known)), dict(map(tuple, triples)), words.agg(F.sum("n")).first()[0])
+
+
+def _telling_signs(rows: DataFrame, reader: ToxicityModel, toxic: int, clean: int) -> list[str]:
+    """The signs whose share of toxic texts exceeds that of the others most, and more than three times."""
+    shared = rows.sparkSession.sparkContext.broadcast(reader)
 
-    rows = sample.select("label", "text").mapInArrow(split, "label int, words string, hidden string").collect()
-    rows.sort()
-    # Equal words of different texts share one string.
-    split = [(tuple(map(intern, r.words.split())), tuple(filter(None, r.hidden.split("\n"))), r.label) for r in rows]
-    return ToxicityModel.fit(split)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counter(), Counter()
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, counts in enumerate(held):
+                columns = [pa.array(list(counts), pa.string()), pa.array([label] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["sign", "label", "n"])
+                counts.clear()
+
+        for batch in small_batches(batches, 256):
+            for label, words, hidden in zip(*(batch[x].to_pylist() for x in ("label", "words", "hidden")), strict=True):
+                held[label].update(set(signs(shared.value.read(words.split(), filter(None, hidden.split("\n"))))))
+                if len(held[0]) + len(held[1]) > _MOST_HELD:
+                    yield from counted()
+        yield from counted()
+
+    share = [F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)) for y in (0, 1)]
+    found = rows.mapInArrow(count, "sign string, label int, n long").groupBy("sign").agg(share[0].alias("clean"), share[1].alias("toxic"))
+    gain = F.col("toxic") / toxic - F.col("clean") / clean
+    found = found.filter((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") / toxic > 3 * F.col("clean") / clean))
+    return [r.sign for r in found.orderBy(gain.desc(), "sign").limit(SIGNS_KEPT).collect()]
+
+
+def _fit_weights(rows: DataFrame, reader: ToxicityModel, kept: list[str]) -> tuple[np.ndarray, float]:
+    """Weights of the signs and of the text's length, and the bias, from a logistic regression over all rows.
+
+    Texts with the same signs and length are one row with a weight, which leaves few of them.
+    """
+    # Imported here, as tasks that only score texts would hold it in memory for nothing.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    shared = rows.sparkSession.sparkContext.broadcast(reader)
+    column = {s: i for i, s in enumerate(kept)}
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 256):
+            lengths, found = [], []
+            for words, hidden in zip(*(batch[x].to_pylist() for x in ("words", "hidden")), strict=True):
+                words = words.split()
+                signs_of = shared.value.found_signs(shared.value.read(words, filter(None, hidden.split("\n"))))
+                lengths.append(len(words))
+                found.append([x for s in sorted(signs_of, key=column.get) for x in (column[s], signs_of[s])])
+            columns = [batch["label"], pa.array(lengths, pa.int32()), pa.array(found, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "length", "found"])
+
+    @F.udf(VectorUDT())
+    def vector(length, found):
+        values = [*(math.log1p(n) for n in found[1::2]), math.log1p(length) - 5]
+        return SparseVector(len(column) + 1, [*found[::2], len(column)], values)
+
+    alike = rows.mapInArrow(describe, "label int, length int, found array<int>").groupBy("label", "length", "found").count()
+    alike = materialize(alike.select("label", F.col("count").cast("double").alias("weight"), vector("length", "found").alias("features")), "signs")
+    penalty = PENALTY / alike.agg(F.sum("weight")).first()[0]
+    model = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False).fit(alike)
+    return model.coefficients.toArray(), float(model.intercept)
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on all labelled documents; rows without a label or an id are left out."""
+    rows = _labelled_words(documents, labels)
+    counts = dict(map(tuple, rows.groupBy("label").count().collect()))
+    toxic, clean = counts.get(1, 0), counts.get(0, 0)
+    reader = ToxicityModel.constant(_fit_decoder(rows), toxic, toxic + clean)
+    if not toxic or not clean:
+        return reader
+    kept = _telling_signs(rows, reader, toxic, clean)
+    reader = ToxicityModel(reader.decoder, dict.fromkeys(kept, 0.0), 0.0, 0.0)
+    weights, bias = _fit_weights(rows, reader, kept)
+    return ToxicityModel(reader.decoder, dict(zip(kept, map(float, weights), strict=False)), bias, float(weights[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -260,9 +372,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     documents = documents.drop("toxic_score")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(shared.value.score)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(text.as_py() or "") for text in texts], pa.float64())
 
     return documents.withColumn("toxic_score", score("text"))
 
