@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .words import words_of
+from .words import has_words, words_of
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_PASSES = 3
@@ -87,7 +87,9 @@ def _source_key() -> Column:
 
 def _sized(documents: DataFrame) -> DataFrame:
     sized = documents.select("doc_id", "source", "text", F.size(words_of("text")).cast("long").alias("size"))
-    return sized.select("*", _source_key().alias("_key"), F.pmod(F.xxhash64("doc_id", "size"), F.lit(_PARTS)).alias("_part"))
+    # A column that can't be null needs no filter before a join, which would count all words again.
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "size"), F.lit(_PARTS)), F.lit(0).cast("long"))
+    return sized.select("*", _source_key().alias("_key"), part.alias("_part"))
 
 
 def _part_sizes(sized: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def _packed_blocks(sized: DataFrame, parts: DataFrame, block_words: int) -> Data
     before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("_key", "_part", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_base"))
     inside = Window.partitionBy("_key", "_part").orderBy("doc_id", "size", "text").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.filter("size > 0").withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    placed = sized.filter(has_words("text")).withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = placed.join(F.broadcast(bases), ["_key", "_part"]).withColumn("start", F.col("_base") + F.col("_inside"))
     start, end = F.col("start"), F.col("start") + F.col("size")
 
@@ -153,7 +155,8 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     words = F.when(F.col("slot").isNotNull(), F.size(words_of(F.col("_piece.text")))).otherwise(0)
     pieces = pieces.select("_piece.doc_id", "source", "_piece.size", "_piece.start", words.alias("_taken"))
     taken = pieces.groupBy("doc_id", "source", "size", "start").agg(F.sum("_taken").alias("taken")).drop("start")
-    empty = sized.filter("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"))
+    nothing = F.lit(0).cast("long")
+    empty = documents.filter(~has_words("text")).select("doc_id", "source", nothing.alias("size"), nothing.alias("taken"))
     targets = _targets(parts).withColumnRenamed("source", "_source")
     every = taken.unionByName(empty).join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source")))
     return every.select("doc_id", "source", "size", "source_size", "target", "taken")
