@@ -36,13 +36,19 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] = ("ListingKey",),
                     order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Every row after the first for its key in ``order``; null keys form one group.
 
-    Rows that tie on ``order`` must be identical copies. The first position of each key comes
-    from an aggregate with a map-side partial step; rows are joined back to it and those past it
-    are returned, together with all but one copy of each first row. The null keys of a single key
-    column, often the largest group, are compared with one scalar where they lie.
+    Rows that tie on ``order`` must be identical copies. The first position of each key, and how many
+    copies lie there, come from an aggregate of the key and order columns alone. Whole rows are joined
+    to it once; only first rows with copies are grouped again, to return all but one of them. The null
+    keys of a single key column, often the largest group, are compared with one scalar where they lie.
     """
     pos = F.struct(*[F.col(c) for c in order])
-    first = (df.groupBy(*keys).agg(F.min(pos).alias("__first"))
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("__copies"))
+
+    least = F.min(F.struct(pos.alias("pos"), F.col("__copies").alias("copies")))
+    first = (firsts(df).groupBy(*keys).agg(least.alias("__first"), F.sum("__copies").alias("__rows"))
+             .where(F.col("__rows") > 1).drop("__rows")
              .withColumnsRenamed({k: f"__key_{k}" for k in keys}))
     cond = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
     keyed = df
@@ -53,10 +59,11 @@ def find_duplicates(df: DataFrame, keys: Sequence[str] = ("ListingKey",),
     if len(keys) == 1:
         unkeyed = df.where(F.col(keys[0]).isNull())
         joined = joined.unionByName(
-            unkeyed.withColumn("__first", unkeyed.agg(F.min(pos)).scalar()))
-    later = joined.where(pos > F.col("__first")).drop("__first")
+            unkeyed.withColumn("__first", firsts(unkeyed).agg(least).scalar()))
+    later = joined.where(pos > F.col("__first.pos")).drop("__first")
     cols = df.columns
-    at_first = (joined.where(pos == F.col("__first"))
+    # No position is below the first one. An equality would become a join key, with a shuffle of its own.
+    at_first = (joined.where((pos <= F.col("__first.pos")) & (F.col("__first.copies") > 1))
                 .groupBy(*keys)
                 .agg(F.first(F.struct(*[F.col(c) for c in cols])).alias("__row"),
                      F.count(F.lit(1)).alias("__copies"))

@@ -40,6 +40,19 @@ def test_duplicates_law(spark):
                   if r.ListingKey is not None) == [(1, "f1", 1), (1, "f2", 1)]
 
 
+def test_duplicates_shuffle_whole_rows_by_key_only(spark, capsys):
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    df = spark.createDataFrame([(1, "f1", 1), (1, "f1", 1)], "ListingKey long, SourceFile string, SourceLine int")
+    spark.conf.set(conf, "-1")
+    try:
+        dedup.find_duplicates(df).explain()
+    finally:
+        spark.conf.set(conf, before)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("struct(" in line for line in shuffles)
+
+
 def test_fractional_median_fill(spark):
     df = spark.createDataFrame([(1990.0,), (1991.0,), (None,)], "YearBuilt double")
     assert [r.YearBuilt for r in clean.fill_median(df).collect()] == [1990.0, 1991.0, 1990.5]
