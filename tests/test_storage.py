@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import time
 
-from hearth.sources.storage import materialize
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from hearth.sources.storage import BATCH_BYTES, BATCH_CONF, materialize
 
 
 def shuffle_files(spark):
@@ -20,3 +23,15 @@ def test_a_written_stage_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files(spark) - before
     assert kept.count() == 1000
+
+
+def test_workers_get_wide_rows_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    wide = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    before = spark.conf.get(BATCH_CONF)
+    found = [row.size for row in materialize(wide.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 30_000_000 and max(found) <= 2 * BATCH_BYTES
+    assert spark.conf.get(BATCH_CONF) == before
