@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hearth.operators import quantiles
 from hearth.operators.quantiles import exact_medians, exact_quantiles
 
 
@@ -61,3 +62,8 @@ def test_medians_are_wide(spark):
                                "g string, x double, y double")
     got = {r.g: (r.x, r.y) for r in exact_medians(df, ["g"], ["x", "y"]).collect()}
     assert got == {"a": (1.5, 10.0), "b": (None, 5.0)}
+
+
+def test_sketches_of_many_groups_fit_a_task():
+    """A task may hold the sketches of 128 groups at once, at about 40 bytes for each of their entries."""
+    assert 128 * 40 * quantiles.ACCURACY <= 64 << 20
