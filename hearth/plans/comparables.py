@@ -16,6 +16,8 @@ NEAR_KM = 2.0
 #: Height of a grid cell in degrees, a little over `NEAR_KM`, and cells around the globe.
 _HEIGHT = math.degrees(NEAR_KM / EARTH_KM) * 1.001
 _AROUND = 16_000
+#: Oldest comparable sale, in days before the listing, and length of the periods that sales are grouped by.
+_DAYS = 365
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -40,21 +42,30 @@ def _cells_near(lat: Column, lon: Column) -> Column:
         columns, lambda column: F.struct(r.alias("_row"), column.alias("_column")))))
 
 
+def _day(date: Column) -> Column:
+    return F.datediff(date, F.lit("1970-01-01").cast("date"))
+
+
 def estimate_prices(subjects: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per subject with its comparable sales' count and median $/sqft, and the price they suggest.
 
     A comparable sale has the same subtype and four to six fifths of the living area, closed 1 to 365
     days before the subject was listed, and lies within `NEAR_KM`. Both estimates are null without any.
+    Homes meet by cell and period, so the many sales of a dense place are spread over tasks by their age.
     """
+    listed = _day(F.col("ListingContractDate"))
+    periods = F.sequence(F.floor((listed - _DAYS) / _DAYS), F.floor((listed - 1) / _DAYS))
     placed = subjects.select("ListingKey", "PropertySubType", "LivingArea", "ListingContractDate", "Latitude", "Longitude",
                              F.inline(_cells_near(F.col("Latitude"), F.col("Longitude"))))
+    placed = placed.withColumn("_period", F.explode(periods))
     sold = sales.select(
         F.col("ListingKey").alias("_key"), "PropertySubType", F.col("LivingArea").alias("_area"), "CloseDate", "PricePerSqFt",
         F.col("Latitude").alias("_lat"), F.col("Longitude").alias("_lon"), F.floor(F.col("Latitude") / _HEIGHT).alias("_row"),
-        F.pmod(_column_of(F.col("Longitude")), F.lit(_AROUND)).alias("_column"))
+        F.pmod(_column_of(F.col("Longitude")), F.lit(_AROUND)).alias("_column"),
+        F.floor(_day(F.col("CloseDate")) / _DAYS).alias("_period"))
     days = F.datediff("ListingContractDate", "CloseDate")
-    similar = placed.join(sold, ["PropertySubType", "_row", "_column"]).where(
-        ~F.col("ListingKey").eqNullSafe(F.col("_key")) & days.between(1, 365)
+    similar = placed.join(sold, ["PropertySubType", "_row", "_column", "_period"]).where(
+        ~F.col("ListingKey").eqNullSafe(F.col("_key")) & days.between(1, _DAYS)
         & (5 * F.col("_area")).between(4 * F.col("LivingArea"), 6 * F.col("LivingArea"))
         & (distance_km(F.col("Latitude"), F.col("Longitude"), F.col("_lat"), F.col("_lon")) <= NEAR_KM))
     found = similar.groupBy(F.col("ListingKey").alias("_subject")).agg(

@@ -43,3 +43,14 @@ def test_estimates_match_all_pairs(spark):
         middle = median(prices) if prices else None
         assert (row.ListingKey, row.comparables) == (subject[0], len(prices))
         assert (row.median_price_per_sqft, row.estimated_price) == ((pytest.approx(middle), pytest.approx(middle * subject[4])) if prices else (None, None))
+
+
+def test_sales_of_one_place_are_spread_by_age(spark):
+    """Sales meet listings by period too, so one dense cell isn't one join key."""
+    day = dt.datetime(2024, 6, 1)
+    home = (1, "A", 1.0, "Condo", 1000.0, day, day, 500.0, 34.0, -118.0)
+    sales = [(k, *home[1:6], day - dt.timedelta(k), float(k), 34.0, -118.0) for k in range(2, 1500)]
+    found = estimate_prices(spark.createDataFrame([home], HOMES), spark.createDataFrame(sales, HOMES))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "_period" in next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert (found.first().comparables, found.first().median_price_per_sqft) == (364, 183.5)
