@@ -97,7 +97,7 @@ def replace_table(df: DataFrame, root: str, version: int | None = None) -> int:
     """
     version = time.time_ns() if version is None else version
     name = f"{version}-{uuid.uuid4().hex}"
-    df.write.mode("error").parquet(os.path.join(root, "data", name))
+    df.write.mode("error").parquet(os.path.join(root, "data", name), compression="zstd")
     marker = df.sparkSession.createDataFrame([(name,)], "folder string")
     marker.write.mode("append").parquet(os.path.join(root, "commits", f"v={version}"))
     return version

@@ -7,6 +7,7 @@ import time
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from hearth.sources import sinks
 from hearth.sources.storage import BATCH_BYTES, BATCH_CONF, materialize
 
 
@@ -35,3 +36,11 @@ def test_workers_get_wide_rows_in_small_batches(spark):
     found = [row.size for row in materialize(wide.mapInArrow(sizes, "size long")).collect()]
     assert sum(found) >= 30_000_000 and max(found) <= 2 * BATCH_BYTES
     assert spark.conf.get(BATCH_CONF) == before
+
+
+def test_table_versions_are_stored_compactly(spark, tmp_path):
+    """Every batch writes its whole table again, so the stronger compression is used."""
+    sinks.replace_table(spark.range(5), str(tmp_path), version=1)
+    table = sinks.current_table(spark, str(tmp_path))
+    assert all(name.endswith(".zstd.parquet") for name in table.inputFiles())
+    assert table.count() == 5
