@@ -57,7 +57,8 @@ def estimate_prices(subjects: DataFrame, sales: DataFrame) -> DataFrame:
     periods = F.sequence(F.floor((listed - _DAYS) / _DAYS), F.floor((listed - 1) / _DAYS))
     placed = subjects.select("ListingKey", "PropertySubType", "LivingArea", "ListingContractDate", "Latitude", "Longitude",
                              F.inline(_cells_near(F.col("Latitude"), F.col("Longitude"))))
-    placed = placed.withColumn("_period", F.explode(periods))
+    # Each subject has a row for every cell and period: far more than the size that Spark expects, so it must not be broadcast.
+    placed = placed.withColumn("_period", F.explode(periods)).hint("merge")
     sold = sales.select(
         F.col("ListingKey").alias("_key"), "PropertySubType", F.col("LivingArea").alias("_area"), "CloseDate", "PricePerSqFt",
         F.col("Latitude").alias("_lat"), F.col("Longitude").alias("_lon"), F.floor(F.col("Latitude") / _HEIGHT).alias("_row"),
