@@ -264,8 +264,10 @@ def link_documents(documents: DataFrame, words: int = WORDS, percent: int = PERC
         else:
             pairs = tree_pairs(members, points, percent)
         new = verify(materialize(pairs, "pairs"), keyed, holders, words, percent)
-        links = materialize(new if links is None else links.unionByName(new), "found")
-        roots = connected_components(links.withColumnRenamed("pivot", "b"))
+        new = materialize(new, "found")
+        links = new if links is None else links.unionByName(new)
+        # Earlier links are in the components already.
+        roots = connected_components(new.toDF("a", "b").unionByName(roots.toDF("a", "b")))
     named = rows.filter("size > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("node", "root").agg(F.min("doc_id").alias("_least"))
     names = names.join(names.groupBy("root").agg(F.min("_least").alias("component_id")), "root").select("node", "component_id")
